@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,29 +65,37 @@ def running_total(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[s
     def add_cumulative(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         running: dict[tuple, list[float]] = {}
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if n == 0:
                 yield pdf.assign(**{f"cum_{c}": pd.Series(dtype="float64") for c in names})
                 continue
             part = int(pdf[_PART].iloc[0])
-            groups = pdf[gkey] if gkey else pd.Series([None] * len(pdf), index=pdf.index)
-            out = {f"cum_{c}": pd.Series(0.0, index=pdf.index, dtype="float64") for c in names}
-            # Rows arrive in sorted order; each group is a contiguous run.
-            for g, idx in groups.groupby(groups, sort=False, dropna=False).groups.items():
-                key = (part, None if (gkey is None or pd.isna(g)) else g)
-                start = running.get(key)
-                if start is None:
-                    start = offsets.get(key, [0] * len(names))
-                sub = pdf.loc[idx]
-                new_start = []
+            # Rows arrive in sorted order, so each group is one contiguous run.
+            if gkey is None:
+                runs = [(0, n, None)]
+            else:
+                g = pdf[gkey].reset_index(drop=True)
+                starts = np.flatnonzero(g.ne(g.shift()).to_numpy())
+                ends = np.append(starts[1:], n)
+                runs = [(int(a), int(b), g.iloc[a]) for a, b in zip(starts, ends)]
+            out = {c: np.zeros(n, dtype="float64") for c in names}
+            for a, b, gv in runs:
+                key = (part, gv)
+                base = running.get(key)
+                if base is None:
+                    base = offsets.get(key, [0] * len(names))
+                new_base = []
                 for i, c in enumerate(names):
-                    cs = sub[c].fillna(0).astype("float64").cumsum() + float(start[i])
-                    out[f"cum_{c}"].loc[idx] = cs
-                    new_start.append(float(cs.iloc[-1]))
-                running[key] = new_start
+                    vals = pdf[c].iloc[a:b].fillna(0).to_numpy(dtype="float64")
+                    cs = np.cumsum(vals) + float(base[i])
+                    out[c][a:b] = cs
+                    new_base.append(float(cs[-1]))
+                running[key] = new_base
+            cols = {}
             for c, t in zip(names, cum_types):
-                if isinstance(t, T.LongType):
-                    out[f"cum_{c}"] = out[f"cum_{c}"].round().astype("int64")
-            yield pdf.assign(**out)
+                arr = out[c]
+                cols[f"cum_{c}"] = np.rint(arr).astype("int64") if isinstance(t, T.LongType) else arr
+            yield pdf.assign(**cols)
 
     return sorted_df.mapInPandas(add_cumulative, schema).drop(_PART)
 
