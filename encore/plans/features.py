@@ -17,6 +17,7 @@ where the step runs, because the fill order defines the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from encore.functions.columns import (haversine_km, positive_flag, postal_prefix
                                       season_year)
 from encore.operators.order_stats import exact_medians, exact_mode
 from encore.operators.relational import bounded_broadcast, keep_last_per_key, null_safe_keys
-from encore.session import materialize, output_root
+from encore.session import checkpoint_dir, materialize, output_root
 from encore.sources.tables import read_tables
 
 GEO_COLUMNS = ("lat", "lon", "tax_returns_filed", "estimated_population", "total_wages")
@@ -193,11 +194,19 @@ def build_feature_table(accounts: DataFrame, zipcodes: DataFrame, subscriptions:
                         tickets: DataFrame, concerts: DataFrame) -> DataFrame:
     """The one-row-per-account model input (``FEATURE_COLUMNS``).
 
+    The account and ticket sides are planned in two threads: each computes its own fill statistics
+    (geographic medians and the donation-date mode; ticket medians) with Spark jobs that do not
+    depend on each other, so they run side by side instead of one after the other.
+
     The account/last-ticket base is checkpointed once: the two encodings and the output all read
     it, and the checkpoint keeps them consistent if an executor is lost.
     """
-    profile = build_account_profile(accounts, zipcodes, subscriptions)
-    last = build_last_ticket(build_ticket_history(tickets, concerts))
+    checkpoint_dir(accounts.sparkSession)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profile_plan = pool.submit(build_account_profile, accounts, zipcodes, subscriptions)
+        history_plan = pool.submit(build_ticket_history, tickets, concerts)
+        profile, history = profile_plan.result(), history_plan.result()
+    last = build_last_ticket(history)
     base = materialize(account_ticket_base(profile, last))
     return build_engineered_features(base).select(*FEATURE_COLUMNS)
 
