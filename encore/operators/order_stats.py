@@ -36,6 +36,13 @@ def running_total(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[s
     Rows should be distinct in ``(group_col, order_cols)``; equal keys would be summed in an
     arbitrary order. ``group_col`` is meant for a handful of groups, such as column names.
     """
+    return running_total_with_totals(df, order_cols, sum_cols, group_col)[0]
+
+
+def running_total_with_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
+                              group_col: str | None = None) -> tuple[DataFrame, dict[object, list[float]]]:
+    """``running_total`` and, per group (``None`` without ``group_col``), the grand total of each
+    ``sum_cols`` column, known from the per-partition totals without another pass."""
     keys = ([group_col] if group_col else []) + list(order_cols)
     sorted_df = materialize(df.orderBy(*keys).withColumn(_PART, F.spark_partition_id()))
     gkey = group_col if group_col else None
@@ -97,7 +104,7 @@ def running_total(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[s
                 cols[f"cum_{c}"] = np.rint(arr).astype("int64") if isinstance(t, T.LongType) else arr
             yield pdf.assign(**cols)
 
-    return sorted_df.mapInPandas(add_cumulative, schema).drop(_PART)
+    return sorted_df.mapInPandas(add_cumulative, schema).drop(_PART), acc
 
 
 def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -121,8 +128,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str],
     """Exact quantiles with linear interpolation between closest ranks, as ``numpy.quantile``'s
     default: position ``p * (n - 1)`` in the 0-based ascending order."""
     counts = value_counts_long(df, cols)
-    ranked = running_total(counts, ["value"], ["cnt"], group_col="name")
-    sizes = {r["name"]: r["n"] for r in ranked.groupBy("name").agg(F.max("cum_cnt").alias("n")).collect()}
+    ranked, totals = running_total_with_totals(counts, ["value"], ["cnt"], group_col="name")
+    sizes = {name: int(t[0]) for name, t in totals.items() if t[0]}
     wanted: dict[str, set[int]] = {}
     for name, n in sizes.items():
         for p in probs:
