@@ -239,10 +239,26 @@ def last_ticket_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
                              LAST_TICKET_COLUMNS).select("account_id", "line_no", *LAST_TICKET_COLUMNS)
 
 
+# Feature tables built in this process, by session, Spark application and the exact input files read.
+_BUILT_FEATURES: dict[tuple, DataFrame] = {}
+
+
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The account feature table built from the raw tables in ``base_dir`` (not written)."""
+    """The account feature table built from the raw tables in ``base_dir`` (not written).
+
+    Training, scoring and the experiments all start from this table. It is built once per Spark
+    application and set of input files and kept as a reliable checkpoint, so later jobs read it
+    instead of recomputing every fill statistic. A file added to or removed from an input table
+    changes the set and triggers a rebuild; input files are treated as immutable while they exist.
+    """
     t = read_tables(spark, base_dir, *FEATURE_INPUTS)
-    return build_feature_table(*(t[n] for n in FEATURE_INPUTS))
+    key = (spark, spark.sparkContext.applicationId,
+           tuple(sorted(f for n in FEATURE_INPUTS for f in t[n].inputFiles())))
+    built = _BUILT_FEATURES.get(key)
+    if built is None:
+        built = materialize(build_feature_table(*(t[n] for n in FEATURE_INPUTS)))
+        _BUILT_FEATURES[key] = built
+    return built
 
 
 def engineered_features(spark: SparkSession, base_dir: str) -> DataFrame:
