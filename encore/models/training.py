@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights,
                                      entity_split, fit_label_vocabularies, fit_scaler)
+from encore.session import materialize
 
 DEFAULT_SEED = 42
 # Boosted-tree settings of the production model: rounds, learning rate and tree depth.
@@ -96,7 +97,8 @@ def prepare_matrix(labelled: DataFrame, seed: int = DEFAULT_SEED,
     """
     text_cols = text_columns(labelled.drop("label"))
     feats = feature_columns(labelled)
-    vocab = fit_label_vocabularies(labelled, text_cols)
+    # Checkpointed once: every column's lookup and the scaler pass read the same vocabularies.
+    vocab = materialize(fit_label_vocabularies(labelled, text_cols))
     coded = apply_label_codes(labelled, vocab, text_cols)
     if holdout_fraction:
         sides = entity_split(labelled.select("account_id"), "account_id", seed, holdout_fraction)

@@ -131,7 +131,6 @@ def training_matrix_with_state(spark: SparkSession, base_dir: str, seed: int = D
                                holdout_fraction: float | None = 0.2) -> tuple[DataFrame, FittedState]:
     matrix, state = prepare_matrix(labelled_features(spark, base_dir), seed, holdout_fraction)
     matrix = materialize(matrix)
-    state.vocab = materialize(state.vocab)
     state.extra["null_counts"] = null_counts(matrix.where(F.col("side") == "train"), state.feature_cols)
     return matrix, state
 
