@@ -11,7 +11,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import postal_prefix, season_year, usable_season, well_formed_season
@@ -155,7 +155,6 @@ def top_ticket_accounts(spark: SparkSession, base_dir: str, top: int = 20) -> Da
     total = tickets.count()
     top_rows = (tickets.groupBy("account_id").agg(F.count(F.lit(1)).alias("lines"))
                 .orderBy(F.col("lines").desc(), F.col("account_id").asc()).limit(top))
-    from pyspark.sql import Window
     # The window spans at most ``top`` rows, after the limit.
     w = Window.orderBy(F.col("lines").desc(), F.col("account_id").asc())
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "account_id", "lines",
