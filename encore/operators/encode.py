@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.order_stats import running_total
-from encore.operators.relational import bounded_broadcast
+from encore.operators.relational import BROADCAST_ROW_LIMIT
 
 NULL_TEXT = "nan"  # how a missing text value is spelled when it is coded
 UNSEEN_CODE = -1
@@ -41,13 +41,18 @@ def apply_label_codes(df: DataFrame, vocab: DataFrame, cols: Sequence[str],
                       suffix: str = "") -> DataFrame:
     """Replace (or, with ``suffix``, add) each column in ``cols`` by its code; values missing from
     the vocabulary get -1 and null is looked up as 'nan'."""
+    # One small job sizes every column's vocabulary; each lookup is broadcast only within the bound.
+    sizes = {r["column_name"]: r["n"] for r in vocab.where(F.col("column_name").isin(list(cols)))
+             .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
         lookup = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
+        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
+            lookup = F.broadcast(lookup)
         key = F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT))
         out = out.withColumn(f"_k_{c}", key)
-        out = out.join(bounded_broadcast(lookup), out[f"_k_{c}"] == F.col(f"_v_{c}"), "left")
+        out = out.join(lookup, out[f"_k_{c}"] == F.col(f"_v_{c}"), "left")
         coded = F.coalesce(F.col(f"_code_{c}"), F.lit(UNSEEN_CODE)).cast("int")
         out = out.withColumn(c + suffix, coded).drop(f"_k_{c}", f"_v_{c}", f"_code_{c}")
     return out
