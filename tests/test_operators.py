@@ -11,7 +11,8 @@ from encore.functions.columns import haversine_km, postal_prefix, recode_yes_no,
 from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights, entity_split,
                                      fit_label_vocabularies, fit_scaler)
 from encore.operators.metrics import constant_rate_log_loss, log_loss, roc_auc
-from encore.operators.order_stats import exact_medians, exact_mode, exact_quantiles, running_total
+from encore.operators.order_stats import (exact_medians, exact_mode, exact_quantiles, running_total,
+                                         running_total_with_totals)
 from encore.operators.relational import keep_last_per_key
 from encore.plans.approx import binned_roc_auc
 
@@ -72,6 +73,17 @@ def test_running_total_spans_partitions(spark):
                 assert out[(g, k)] == total
 
 
+def test_running_total_grand_totals(spark):
+    rng = random.Random(5)
+    rows = [(g, i, rng.randint(0, 9)) for g in ("a", "b", "c") for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, k int, v long").repartition(7)
+    ranked, totals = running_total_with_totals(df, ["k"], ["v"], group_col="g")
+    for g in ("a", "b", "c"):
+        expected = sum(v for g2, _, v in rows if g2 == g)
+        assert totals[g] == [expected]
+        assert ranked.where(F.col("g") == g).agg(F.max("cum_v")).first()[0] == expected
+
+
 def test_exact_mode_lowest_on_tie(spark):
     df = spark.createDataFrame([("2001-05-01",), ("1999-01-15",), (None,), (None,)], "d string")
     assert exact_mode(df, "d") == ("1999-01-15", 1)
