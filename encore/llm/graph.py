@@ -15,8 +15,12 @@ def components(links: DataFrame) -> DataFrame:
     hands its larger neighbours to its smallest one, then its smaller neighbours. That takes few
     steps even for long chains. An empty table gives an empty result.
     """
+    def digest(table: DataFrame) -> tuple:
+        return tuple(table.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                    .distinct(), "links")
+    before = digest(edges)
     while True:
         both = edges.union(edges.select("root", "node")).toDF("node", "near")
         least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
@@ -24,9 +28,10 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.col("near").alias("node"), F.col("least").alias("root")).distinct())
         smallest = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(smallest, "node")
-        turned = stored(
+        edges = stored(
             small.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
             .union(smallest.select("node", "least")).distinct(), "links")
-        if turned.count() == edges.count() and turned.exceptAll(edges).isEmpty():
-            return turned
-        edges = turned
+        after = digest(edges)
+        if after == before:
+            return edges
+        before = after

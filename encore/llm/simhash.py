@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.graph import components
+from encore.llm.groups import whole_groups
 from encore.llm.storage import stored
 
 QUARTER = 0xFFFF
@@ -89,28 +90,12 @@ def _local_links(own: np.ndarray, guests: np.ndarray, radius: int) -> tuple[np.n
 
 def _compare_tiles(radius: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []  # rows of the tile that the last batch broke off in
-        def links(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-            edges = np.flatnonzero(np.diff(table[0])) + 1
-            for tile in np.split(table, edges, axis=1):
+        for table in whole_groups(batches):
+            for tile in np.split(table, np.flatnonzero(np.diff(table[0])) + 1, axis=1):
                 guest = tile[1] == 1
                 a, b = _local_links(tile[2][~guest], tile[2][guest], radius)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-        for batch in batches:
-            table = np.stack([np.asarray(c) for c in batch.columns])
-            if not table.shape[1]:
-                continue
-            start = int(np.searchsorted(table[0], table[0][-1]))
-            if start:
-                yield from links(np.concatenate([*kept, table[:, :start]], axis=1))
-                kept = []
-            elif kept and kept[-1][0][-1] != table[0][0]:
-                yield from links(np.concatenate(kept, axis=1))
-                kept = []
-            kept.append(table[:, start:])
-        if kept:
-            yield from links(np.concatenate(kept, axis=1))
     return compare
 
 

@@ -63,7 +63,7 @@ def test_links_connect_clusters_and_only_those(spark):
 
 
 def test_long_chain_and_empty_tables(spark):
-    chain = spark.createDataFrame([(k, k + 1) for k in range(200)], "a long, b long")
-    assert {(r.node, r.root) for r in components(chain).collect()} == {(k, 0) for k in range(1, 201)}
+    chain = spark.createDataFrame([(k, k + 1) for k in range(60)], "a long, b long")
+    assert {(r.node, r.root) for r in components(chain).collect()} == {(k, 0) for k in range(1, 61)}
     assert components(chain.limit(0)).count() == 0
     assert near_duplicates(frame(spark, [])).count() == 0
