@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights,
                                      entity_split, fit_label_vocabularies, fit_scaler)
 from encore.session import materialize
+from encore.sources.files import path_exists
 
 DEFAULT_SEED = 42
 # Boosted-tree settings of the production model: rounds, learning rate and tree depth.
@@ -55,20 +56,14 @@ class FittedState:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        try:
-            spark.read.text(os.path.join(path, "meta")).head()
-            return True
-        except Exception:
-            return False
+        return path_exists(spark, f"{path}/meta/_SUCCESS")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedState":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).head()[0])
         vocab = spark.read.parquet(os.path.join(path, "vocab"))
-        try:
-            model = GBTClassificationModel.load(os.path.join(path, "model"))
-        except Exception:
-            model = None
+        saved = os.path.join(path, "model")
+        model = GBTClassificationModel.load(saved) if path_exists(spark, saved) else None
         return FittedState(meta["text_cols"], meta["feature_cols"], meta["scaler"], vocab,
                            meta["seed"], model, meta.get("extra", {}))
 

@@ -27,7 +27,9 @@ from encore.functions.columns import (haversine_km, positive_flag, postal_prefix
 from encore.operators.order_stats import exact_medians, exact_mode
 from encore.operators.relational import bounded_broadcast, keep_last_per_key, null_safe_keys
 from encore.session import checkpoint_dir, materialize, output_root
-from encore.sources.tables import read_tables
+from encore.sources.csv import read_csv_table
+from encore.sources.files import file_versions, folder_tag
+from encore.sources.tables import read_tables, table_path
 
 GEO_COLUMNS = ("lat", "lon", "tax_returns_filed", "estimated_population", "total_wages")
 RECENT_SEASONS = (2009, 2010, 2011, 2012, 2013)
@@ -247,13 +249,13 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The account feature table built from the raw tables in ``base_dir`` (not written).
 
     Training, scoring and the experiments all start from this table. It is built once per Spark
-    application and set of input files and kept as a reliable checkpoint, so later jobs read it
-    instead of recomputing every fill statistic. A file added to or removed from an input table
-    changes the set and triggers a rebuild; input files are treated as immutable while they exist.
+    application and state of the input files and kept as a reliable checkpoint, so later jobs read
+    it instead of recomputing every fill statistic. A file that is added, removed or rewritten
+    triggers a rebuild.
     """
     t = read_tables(spark, base_dir, *FEATURE_INPUTS)
     key = (spark, spark.sparkContext.applicationId,
-           tuple(sorted(f for n in FEATURE_INPUTS for f in t[n].inputFiles())))
+           file_versions(spark, [table_path(base_dir, n) for n in FEATURE_INPUTS]))
     built = _BUILT_FEATURES.get(key)
     if built is None:
         built = materialize(build_feature_table(*(t[n] for n in FEATURE_INPUTS)))
@@ -278,9 +280,27 @@ def write_feature_table(features: DataFrame, path: str) -> DataFrame:
 def account_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the feature table from ``base_dir`` and write it (by default below the session's
     output root), returning the written table."""
-    import hashlib
-    import os
     if out_path is None:
-        tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-        out_path = os.path.join(output_root(spark), "feature_table", tag)
+        out_path = f"{output_root(spark)}/feature_table/{folder_tag(spark, base_dir)}"
     return write_feature_table(feature_table(spark, base_dir), out_path)
+
+
+# The export file of each input table, and whether its texts may hold line breaks.
+EXPORT_FILES = {"accounts": "account.csv", "zipcodes": "zipcodes.csv", "subscriptions": "subscriptions.csv",
+                "tickets": "tickets_all.csv", "concerts": "concerts.csv"}
+
+
+def features_from_csv_exports(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Build and write the feature table from a folder of CSV exports (``EXPORT_FILES``).
+
+    Each may be one file or a folder of files in name order. Rows with unreadable numbers go to
+    ``quarantine/<table>`` beside the feature table, and their number per table to ``quarantine_counts``.
+    Rows without an account id are left out.
+    """
+    out_path = out_path or f"{output_root(spark)}/csv_feature_table/{folder_tag(spark, folder)}"
+    tables = {name: read_csv_table(spark, f"{folder}/{file}", name, multi_line=True, quarantine=f"{out_path}/quarantine/{name}")
+              for name, file in EXPORT_FILES.items()}
+    counts = [(name, spark.read.parquet(f"{out_path}/quarantine/{name}").count()) for name in tables]
+    spark.createDataFrame(counts, "table_name string, rows long").write.mode("overwrite").parquet(f"{out_path}/quarantine_counts")
+    tables["accounts"] = tables["accounts"].where("account_id is not null")
+    return write_feature_table(build_feature_table(*(tables[n] for n in FEATURE_INPUTS)), f"{out_path}/features")

@@ -23,27 +23,21 @@ from encore.operators.metrics import constant_rate_log_loss, roc_auc as exact_ro
 from encore.plans.features import (FEATURE_INPUTS, account_ticket_base, build_account_profile,
                                    build_last_ticket, build_ticket_history, feature_table)
 from encore.session import materialize, output_root
+from encore.sources.files import file_versions
 from encore.sources.tables import read_table, read_tables, table_path
 
 CODED_TEXT = ("billing_city", "marketing_source")
 SCALED_ACCOUNT_FEATURES = ("amount_donated_2013", "amount_donated_lifetime", "no_donations_lifetime")
 
 
-def inputs_tag(base_dir: str, names: tuple[str, ...]) -> str:
-    """Identifies the input tables (path, size and modification time) for cached fitted state."""
-    h = hashlib.sha1(os.path.abspath(base_dir).encode())
-    for n in names:
-        p = table_path(base_dir, n)
-        try:
-            st = os.stat(p)
-            h.update(f"{n}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            h.update(n.encode())
-    return h.hexdigest()[:16]
+def inputs_tag(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> str:
+    """Identifies the input files (path, size and modification time) for cached fitted state."""
+    versions = file_versions(spark, [table_path(base_dir, n) for n in names])
+    return hashlib.sha1(repr(versions).encode()).hexdigest()[:16]
 
 
 def state_path(spark: SparkSession, base_dir: str, seed: int, kind: str = "validated") -> str:
-    tag = inputs_tag(base_dir, FEATURE_INPUTS + ("train_accounts",))
+    tag = inputs_tag(spark, base_dir, FEATURE_INPUTS + ("train_accounts",))
     return os.path.join(output_root(spark), "models", f"{tag}-{kind}-seed{seed}")
 
 
@@ -55,31 +49,29 @@ def labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- fitted pieces as their own jobs ----------------------------------------------------------
 
-def _labelled_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = read_tables(spark, base_dir, "accounts", "zipcodes", "subscriptions", "tickets", "concerts",
-                    "train_accounts")
+def _account_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_tables(spark, base_dir, "accounts", "zipcodes", "subscriptions", "tickets", "concerts")
     profile = build_account_profile(t["accounts"], t["zipcodes"], t["subscriptions"])
     last = build_last_ticket(build_ticket_history(t["tickets"], t["concerts"]))
-    base = account_ticket_base(profile, last).select("account_id", *CODED_TEXT)
-    return base.join(t["train_accounts"], "account_id", "inner")
+    return account_ticket_base(profile, last).select("account_id", *CODED_TEXT)
+
+
+def _fit_codes(spark: SparkSession, base_dir: str, text: DataFrame) -> DataFrame:
+    labelled = text.join(read_table(spark, base_dir, "train_accounts"), "account_id", "inner")
+    return fit_label_vocabularies(labelled, CODED_TEXT)
 
 
 def label_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted vocabularies of billing_city and marketing_source over labelled accounts."""
-    return fit_label_vocabularies(_labelled_text(spark, base_dir), CODED_TEXT)
+    return _fit_codes(spark, base_dir, _account_text(spark, base_dir))
 
 
 def label_codes_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes of test accounts' billing_city and marketing_source; unseen values give -1."""
-    vocab = materialize(label_codes(spark, base_dir))
-    t = read_tables(spark, base_dir, "accounts", "zipcodes", "subscriptions", "tickets", "concerts",
-                    "test_accounts")
-    profile = build_account_profile(t["accounts"], t["zipcodes"], t["subscriptions"])
-    last = build_last_ticket(build_ticket_history(t["tickets"], t["concerts"]))
-    base = account_ticket_base(profile, last).select("account_id", *CODED_TEXT)
-    ids = t["test_accounts"].select(F.col("id").alias("account_id")).distinct()
-    rows = base.join(ids, "account_id", "inner")
-    coded = apply_label_codes(rows, vocab, CODED_TEXT, suffix="_code")
+    text = materialize(_account_text(spark, base_dir))  # read for fitting and for coding
+    vocab = materialize(_fit_codes(spark, base_dir, text))
+    ids = read_table(spark, base_dir, "test_accounts").select(F.col("id").alias("account_id")).distinct()
+    coded = apply_label_codes(text.join(ids, "account_id", "inner"), vocab, CODED_TEXT, suffix="_code")
     return coded.select(F.col("account_id").alias("id"), "billing_city_code", "marketing_source_code")
 
 

@@ -13,11 +13,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.columns import postal_prefix, season_year, usable_season, well_formed_season
 from encore.functions.text import folded_key
 from encore.operators.relational import bounded_broadcast
 from encore.session import output_root
+from encore.sources.files import folder_tag
 from encore.sources.tables import ACCOUNT_KEY, SCHEMAS, read_table, read_tables
 
 SEASON_TABLES = ("subscriptions", "tickets")
@@ -50,7 +52,8 @@ def validate_tables(spark: SparkSession, base_dir: str, out_dir: str,
         path = os.path.join(out_dir, name)
         with_outcome(read_table(spark, base_dir, name), name).write.mode("overwrite") \
             .partitionBy("outcome").parquet(path)
-        written = spark.read.parquet(path)
+        # Declared, as a table without rows leaves no files to infer columns from.
+        written = spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("outcome", T.StringType())])).parquet(path)
         counts.append(written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "outcome", "rows"))
     return _union(counts)
@@ -59,15 +62,10 @@ def validate_tables(spark: SparkSession, base_dir: str, out_dir: str,
 def validate_raw_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw tables, write clean and quarantined rows, and count rows per outcome."""
     if out_dir is None:
-        out_dir = os.path.join(output_root(spark), "validated", _tag(base_dir))
+        out_dir = os.path.join(output_root(spark), "validated", folder_tag(spark, base_dir))
     return validate_tables(spark, base_dir, out_dir)
 
 
-def _tag(base_dir: str) -> str:
-    import hashlib
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-
-
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null counts and rates of every column of every raw table, one scan per table."""
     frames = []

@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_ROOT_CONF = "encore.output.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "encore", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "encore", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
-    AQE re-plans joins and coalesces partitions at run time and splits skewed join partitions.
-    The web UI stays off.
+    Without ``master`` and ``shuffle_partitions``, what the cluster's submit command or defaults say
+    holds; only a local ``master`` brings few partitions with it. AQE re-plans joins and coalesces
+    partitions at run time and splits skewed join partitions. Checkpoint files are removed once no
+    DataFrame needs them. The web UI stays off.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local") and shuffle_partitions is None:
+            shuffle_partitions = 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

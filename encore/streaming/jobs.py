@@ -12,7 +12,6 @@ in ``base_dir`` and returns the resulting table as a batch DataFrame.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.columns import season_prefix, season_year
-from encore.models.training import DEFAULT_SEED, encode_and_scale, model_inputs, positive_probability
+from encore.models.training import DEFAULT_SEED, FittedState, encode_and_scale, model_inputs, positive_probability
 from encore.plans.features import FEATURE_COLUMNS, build_feature_table
 from encore.plans.quality import with_outcome
 from encore.session import materialize, output_root
+from encore.sources.files import folder_tag, is_file, path_exists
 from encore.sources.tables import SCHEMAS, read_table, table_path
 from encore.streaming.keyed_table import BATCH_COL, KeyedTable
 
@@ -34,14 +34,13 @@ def stream_source(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
 def _out_dir(spark: SparkSession, job: str, base_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), "streams", job, tag)
+    return os.path.join(output_root(spark), "streams", job, folder_tag(spark, base_dir))
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append") -> None:
@@ -53,10 +52,7 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "appen
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batch folders below ``path``; an empty table of ``schema`` if none were written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType(), True)])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
 
 
 # --- ticket validation -------------------------------------------------------------------------
@@ -184,15 +180,15 @@ def stream_concert_sales(spark: SparkSession, base_dir: str, out_dir: str | None
 PREDICTION_SCHEMA = T.StructType([T.StructField("ID", T.StringType()), T.StructField("Predicted", T.DoubleType())])
 
 
-def run_scoring(stream: DataFrame, scored_inputs: DataFrame, model, out_dir: str) -> None:
-    """Score each distinct streamed id once (streaming de-duplication state) against prepared
-    model inputs and append ``ID,Predicted`` CSV files per batch."""
+def run_scoring(stream: DataFrame, features: DataFrame, state: FittedState, out_dir: str) -> None:
+    """Score each distinct streamed id once (streaming de-duplication state) and append
+    ``ID,Predicted`` CSV files per batch. Only the features of a batch's ids are encoded."""
     predictions = os.path.join(out_dir, "predictions")
     ids = stream.select(F.col("id")).where(F.col("id").isNotNull()).dropDuplicates(["id"])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = scored_inputs.join(df.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-        out = positive_probability(model, rows).select(F.col("account_id").alias("ID"),
+        rows = features.join(df.select(F.col("id").alias("account_id")), "account_id", "left_semi")
+        out = positive_probability(state.model, model_inputs(encode_and_scale(rows, state), state)).select(F.col("account_id").alias("ID"),
                                                        F.col("predicted").alias("Predicted"))
         out.write.mode("overwrite").option("header", True).csv(os.path.join(predictions, f"{BATCH_COL}={batch_id}"))
 
@@ -206,21 +202,20 @@ def stream_score_test_accounts(spark: SparkSession, base_dir: str, seed: int = D
     from encore.plans.features import feature_table
     out_dir = out_dir or _out_dir(spark, "scoring", base_dir)
     _, state = fit_validated_model(spark, base_dir, seed)
-    inputs = materialize(model_inputs(encode_and_scale(feature_table(spark, base_dir), state), state))
-    run_scoring(stream_source(spark, table_path(base_dir, "test_accounts"), "test_accounts"), inputs, state.model, out_dir)
+    run_scoring(stream_source(spark, table_path(base_dir, "test_accounts"), "test_accounts"),
+                feature_table(spark, base_dir), state, out_dir)
     path = os.path.join(out_dir, "predictions")
-    try:
-        written = spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
-    except Exception:
-        written = spark.createDataFrame([], PREDICTION_SCHEMA)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "id string, predicted double")
+    written = spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
     return written.select(F.col("ID").alias("id"), F.col("Predicted").alias("predicted"))
 
 
 # --- feature table refresh -----------------------------------------------------------------------
 
 class FeatureRefresher:
-    """Lands streamed subscription and ticket rows exactly once and, after each landed batch,
-    rebuilds the feature table from all landed rows and upserts the accounts whose row changed.
+    """Lands streamed subscription and ticket rows exactly once. ``refresh``, called once when all
+    waiting rows have landed, rebuilds the feature table and upserts the accounts whose row changed.
 
     The medians, mode and encodings are global, so a new row can change accounts that received no
     new data; comparing the rebuilt table with the current one finds exactly those rows.
@@ -237,7 +232,6 @@ class FeatureRefresher:
     def lander(self, name: str):
         def batch(df: DataFrame, batch_id: int) -> None:
             df.write.mode("overwrite").parquet(os.path.join(self.out_dir, "landing", name, f"{BATCH_COL}={batch_id}"))
-            self.refresh()
         return batch
 
     def refresh(self) -> None:
@@ -245,8 +239,7 @@ class FeatureRefresher:
         rebuilt = materialize(build_feature_table(s["accounts"], s["zipcodes"], self.landed("subscriptions"),
                                                   self.landed("tickets"), s["concerts"]))
         if self.table.exists(self.spark):
-            history = self.table.history(self.spark)
-            version = int(history.agg(F.max(BATCH_COL)).collect()[0][0]) + 1
+            version = self.table.last_batch(self.spark) + 1
             current = self.table.read(self.spark)
             same = F.lit(True)
             for c in FEATURE_COLUMNS:
@@ -266,6 +259,5 @@ def stream_account_feature_refresh(spark: SparkSession, base_dir: str, out_dir:
     for name in ("subscriptions", "tickets"):
         _run(stream_source(spark, table_path(base_dir, name), name), refresher.lander(name),
              os.path.join(out_dir, "_checkpoint", name))
-    if not refresher.table.exists(spark):
-        refresher.refresh()
+    refresher.refresh()
     return refresher.table.read(spark).select(*FEATURE_COLUMNS)

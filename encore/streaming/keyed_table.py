@@ -3,25 +3,29 @@
 Each micro-batch writes its upserted rows to its own folder ``batch_id=<n>``, replacing that folder
 if the batch is replayed after a failure, so a replay never duplicates rows. Reading takes, per
 key, the row of the highest batch id (merge on read), an aggregate that is combined map-side.
-Writes grow with the changed keys, not with the table.
+Every ``COMPACT_EVERY`` batches the current rows are also written as one base version. Reads start
+from the latest complete base, so they grow with the table and not with the number of batches.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.relational import keep_last_per_key
+from encore.sources.files import file_versions, path_exists
 
 BATCH_COL = "batch_id"
+COMPACT_EVERY = 10
 
 
 class KeyedTable:
     def __init__(self, path: str, key: Sequence[str], columns: Sequence[str]):
         self.path = path
+        self.bases = f"{path}-bases"
         self.key = list(key)
         self.columns = [c for c in columns if c not in self.key]
 
@@ -29,27 +33,34 @@ class KeyedTable:
         """Write this batch's rows (one per key), replacing any earlier attempt of the batch."""
         rows.select(*self.key, *self.columns).write.mode("overwrite").parquet(
             os.path.join(self.path, f"{BATCH_COL}={batch_id}"))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self._latest(rows.sparkSession, batch_id, self._base(rows.sparkSession, batch_id - 1)).write.mode("overwrite") \
+                .parquet(f"{self.bases}/up_to={batch_id}")
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
-    def history(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path)
+        """Whether a batch has been written. A storage error is raised, as it doesn't mean "empty"."""
+        return path_exists(spark, self.path)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The highest batch id written."""
+        return spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
+
+    def _base(self, spark: SparkSession, up_to: int | None) -> int | None:
+        """The latest complete base version, of batches up to ``up_to``."""
+        if not path_exists(spark, self.bases):
+            return None
+        done = [int(m[1]) for path, *_ in file_versions(spark, [self.bases]) if (m := re.search(r"/up_to=(\d+)/_SUCCESS$", path))]
+        return max((n for n in done if up_to is None or n <= up_to), default=None)
+
+    def _latest(self, spark: SparkSession, up_to: int | None, base: int | None) -> DataFrame:
+        rows = spark.read.parquet(self.path).select(*self.key, *self.columns, F.col(BATCH_COL).cast("long"))
         if up_to is not None:
-            df = df.where(F.col(BATCH_COL) <= up_to)
-        return df
+            rows = rows.where(F.col(BATCH_COL) <= up_to)
+        if base is not None:
+            rows = rows.where(F.col(BATCH_COL) > base).unionByName(spark.read.parquet(f"{self.bases}/up_to={base}"))
+        packed = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.columns])
+        return rows.groupBy(*self.key).agg(F.max(packed).alias("_b")).select(*self.key, "_b.*")
 
     def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
         """Current rows: per key, the values from the latest batch (at most ``up_to``)."""
-        df = self.history(spark, up_to)
-        if len(self.key) == 1:
-            latest = keep_last_per_key(df, self.key[0], [BATCH_COL], self.columns)
-        else:
-            packed = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.columns])
-            latest = df.groupBy(*self.key).agg(F.max(packed).alias("_b")).select(
-                *self.key, F.col(f"_b.{BATCH_COL}").alias(BATCH_COL), *[F.col(f"_b.{c}").alias(c) for c in self.columns])
-        return latest.select(*self.key, *self.columns)
+        return self._latest(spark, up_to, self._base(spark, up_to)).select(*self.key, *self.columns)

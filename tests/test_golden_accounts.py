@@ -15,8 +15,9 @@ import os
 
 import pytest
 
-from encore.plans.features import build_feature_table
+from encore.plans.features import build_feature_table, features_from_csv_exports
 from encore.sources.csv import read_csv_table, write_predictions_csv
+from encore.sources.tables import SchemaError
 
 ACCOUNTS = [
     ("C1", None, "94110-1234", None, "San Francisco", None, 100.0, 500.0, 3, "2001-05-01"),
@@ -98,31 +99,49 @@ def test_six_accounts(spark):
         pytest.approx(37.55745), pytest.approx(-122.1547), "1999-01-15", "Unknown")
 
 
+def _export(path, header, rows, encoding="utf-8"):
+    """One CSV file; whole numbers get a ``.0``, as programs write columns that have gaps."""
+    lines = [header] + [",".join("" if v is None else f"{v}.0" if type(v) is int else str(v) for v in r) for r in rows]
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(lines) + "\n", encoding=encoding)
+
+
+TICKET_HEADER = "account.id,price.level,no.seats,marketing.source,season,location,set,multiple.tickets"
+
+
 def test_six_accounts_from_csv_exports(spark, tmp_path):
-    """The same accounts read from CSV exports with the original header names."""
-    def write(name, header, rows, encoding="utf-8"):
-        path = tmp_path / name
-        lines = [header] + [",".join("" if v is None else str(v) for v in r) for r in rows]
-        path.write_text("\n".join(lines) + "\n", encoding=encoding)
-        return str(path)
-
-    acc = write("account.csv", "account.id,shipping.zip.code,billing.zip.code,shipping.city,billing.city,"
-                "relationship,amount.donated.2013,amount.donated.lifetime,no.donations.lifetime,first.donated",
-                ACCOUNTS, encoding="iso-8859-1")
-    zips = write("zipcodes.csv", "Zipcode,ZipCodeType,City,State,LocationType,Lat,Long,Location,Decommisioned,"
-                 "TaxReturnsFiled,EstimatedPopulation,TotalWages", ZIPCODES)
-    subs = write("subscriptions.csv", "account.id,season,package,no.seats,location,section,price.level,"
-                 "subscription_tier,multiple.subs", SUBSCRIPTIONS)
-    tix = write("tickets_all.csv", "line_no,account.id,price.level,no.seats,marketing.source,season,location,set,"
-                "multiple.tickets", TICKETS)
-    conc = write("concerts.csv", "listing_no,season,location,set,concert.name,who,what", CONCERTS)
-    tables = [read_csv_table(spark, acc, "accounts"), read_csv_table(spark, zips, "zipcodes"),
-              read_csv_table(spark, subs, "subscriptions"), read_csv_table(spark, tix, "tickets"),
-              read_csv_table(spark, conc, "concerts")]
-    rows = build_feature_table(*tables).collect()
+    """The same accounts read from CSV exports with the original header names and no row numbers."""
+    _export(tmp_path / "account.csv", "account.id,shipping.zip.code,billing.zip.code,shipping.city,billing.city,"
+            "relationship,amount.donated.2013,amount.donated.lifetime,no.donations.lifetime,first.donated",
+            ACCOUNTS + [(None, None, "94110", None, None, None, None, None, None, None)], encoding="iso-8859-1")
+    _export(tmp_path / "zipcodes.csv", "Zipcode,ZipCodeType,City,State,LocationType,Lat,Long,Location,Decommisioned,"
+            "TaxReturnsFiled,EstimatedPopulation,TotalWages", ZIPCODES)
+    _export(tmp_path / "subscriptions.csv", "account.id,season,package,no.seats,location,section,price.level,"
+            "subscription_tier,multiple.subs", SUBSCRIPTIONS)
+    # Spark reads the larger file first, but the order of the export is that of the names.
+    tickets = [r[1:] for r in TICKETS]
+    _export(tmp_path / "tickets_all.csv" / "part-1.csv", TICKET_HEADER, tickets[:1])
+    _export(tmp_path / "tickets_all.csv" / "part-2.csv", TICKET_HEADER, tickets[1:] + [("C1", "four", None, None, None, None, None, None)])
+    _export(tmp_path / "concerts.csv", "season,location,set,concert.name,who,what", [r[1:] for r in CONCERTS])
+    out = str(tmp_path / "features")
+    rows = features_from_csv_exports(spark, str(tmp_path), out).collect()
     _check(rows)
     assert {r.account_id: r.billing_city for r in rows}["C2"] == "San José"
+    assert dict(spark.read.parquet(f"{out}/quarantine_counts").where("rows > 0").collect()) == {"tickets": 1}
+
+
+def test_unreadable_values_are_errors(spark, tmp_path):
+    _export(tmp_path / "train.csv", "account.id,label", [("A", 0), ("B", 1), ("C", None)])
+    assert [r.label for r in read_csv_table(spark, str(tmp_path / "train.csv"), "train_accounts").collect()] == [0, 1, None]
+    _export(tmp_path / "bad.csv", "account.id,label", [("A", "1.5"), ("B", "yes"), ("C", 1)])
+    with pytest.raises(ValueError, match="2 rows"):
+        read_csv_table(spark, str(tmp_path / "bad.csv"), "train_accounts")
+    _export(tmp_path / "short.csv", "label", [(1,)])
+    with pytest.raises(SchemaError, match="account_id"):
+        read_csv_table(spark, str(tmp_path / "short.csv"), "train_accounts")
+
 
+def test_written_predictions(spark, tmp_path):
     out = str(tmp_path / "predictions")
     scores = spark.createDataFrame([("C6", 0.25), ("C1", 0.75)], "id string, predicted double")
     write_predictions_csv(scores, out)

@@ -9,9 +9,12 @@ import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from conftest import data_dir
 from encore.plans import reports_sql
+from encore.plans.features import FEATURE_COLUMNS, feature_table
 from encore.plans.features_sql import season_year_sql
 from encore.sources.tables import read_table
 from encore.streaming import jobs
@@ -89,3 +92,54 @@ def test_whole_table_jobs(spark):
     assert_same_rows(jobs.stream_season_counts(spark, base), cols, rows)
     assert_same_rows(jobs.stream_season_counts(spark, base), cols, rows)
     assert isinstance(con, duckdb.DuckDBPyConnection)
+
+
+def test_replayed_batch_and_compaction(spark, tmp_path):
+    """A batch that fails halfway is run again; old batches are read from a base version."""
+    table = jobs.KeyedTable(str(tmp_path / "table"), ["k"], ["v"])
+    expected = {}
+    for batch in range(23):
+        rows = [(k, batch * 100 + k) for k in range(batch % 4, 12, 3)]
+        expected.update(rows)
+        frame = spark.createDataFrame(rows, "k long, v long")
+        if batch in (9, 15):  # the attempt that failed wrote other rows
+            frame.withColumn("v", frame.v * 0).write.parquet(f"{table.path}/batch_id={batch}")
+        table.upsert(frame, batch)
+    assert dict(table.read(spark).collect()) == expected
+    assert sorted(os.listdir(table.bases)) == ["up_to=19", "up_to=9"]
+    # Reads after the last base don't need the batches before it.
+    old = spark.createDataFrame([(99, 1)], "k long, v long")
+    old.write.mode("append").parquet(f"{table.path}/batch_id=3")
+    assert dict(table.read(spark).collect()) == expected
+
+
+def test_failure_inside_a_batch_is_replayed(spark, tmp_path):
+    base = data_dir("sf0.001")
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    feed.mkdir()
+    _feed(spark, "subscriptions", base, str(feed), _chunks(spark, "subscriptions", base), 4)
+    upsert, calls = jobs.KeyedTable.upsert, []
+
+    def failing(self, rows, batch_id):
+        upsert(self, rows, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    jobs.KeyedTable.upsert = failing
+    try:
+        with pytest.raises(StreamingQueryException):
+            jobs.run_season_counts(jobs.stream_source(spark, str(feed), "subscriptions", max_files_per_trigger=1), out)
+        table = jobs.run_season_counts(jobs.stream_source(spark, str(feed), "subscriptions", max_files_per_trigger=1), out)
+    finally:
+        jobs.KeyedTable.upsert = upsert
+    assert calls == [0, 1, 1, 2, 3]
+    cols, rows = duck_rows(duck_connection(base), reports_sql.SEASON_SUBSCRIPTION_COUNTS_SQL)
+    assert_same_rows(table.read(spark), cols, rows)
+
+
+def test_feature_refresh_equals_the_batch_table(spark):
+    base = data_dir("sf0.001")
+    streamed = {r.account_id: r for r in jobs.stream_account_feature_refresh(spark, base).collect()}
+    table = feature_table(spark, base)
+    assert streamed == {r.account_id: r for r in table.select(*FEATURE_COLUMNS).collect()}
