@@ -15,14 +15,14 @@ from encore.plans.features import RECENT_SEASONS, with_postal_geography
 from encore.sources.tables import read_table, read_tables
 
 
-def _subscription_years(subscriptions: DataFrame) -> DataFrame:
+def subscription_years(subscriptions: DataFrame) -> DataFrame:
     return (subscriptions.withColumn("season_year", season_year("season"))
             .where(F.col("season_year").isNotNull()))
 
 
 def season_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each season's subscribers who subscribed again the next season."""
-    years = _subscription_years(read_table(spark, base_dir, "subscriptions")) \
+    years = subscription_years(read_table(spark, base_dir, "subscriptions")) \
         .select("account_id", "season_year").distinct()
     last_year = years.agg(F.max("season_year")).collect()[0][0]
     nxt = years.select("account_id", (F.col("season_year") - 1).alias("season_year"),
@@ -36,7 +36,7 @@ def season_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subscribers_by_season_venue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribing accounts, subscriptions and seats per season and venue."""
-    subs = _subscription_years(read_table(spark, base_dir, "subscriptions"))
+    subs = subscription_years(read_table(spark, base_dir, "subscriptions"))
     return subs.groupBy("season_year", "location").agg(
         F.countDistinct("account_id").alias("accounts"),
         F.count(F.lit(1)).alias("subscriptions"),
@@ -54,7 +54,7 @@ def donations_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("mean_lifetime", ratio("total_lifetime", "donors"))
 
 
-def _ticket_listing_matches(tickets: DataFrame, concerts: DataFrame) -> DataFrame:
+def ticket_listing_matches(tickets: DataFrame, concerts: DataFrame) -> DataFrame:
     """Usable ticket lines inner-joined to every listing they name (null matching null)."""
     lines = tickets.withColumn("season_year", season_year("season")).where(F.col("season_year").isNotNull())
     c = concerts.select("listing_no", season_year("season").alias("c_year"),
@@ -71,7 +71,7 @@ def ticket_sales_by_concert(spark: SparkSession, base_dir: str) -> DataFrame:
     one listing's buyers in a single aggregation buffer.
     """
     t = read_tables(spark, base_dir, "tickets", "concerts")
-    pairs = (_ticket_listing_matches(t["tickets"], t["concerts"])
+    pairs = (ticket_listing_matches(t["tickets"], t["concerts"])
              .groupBy("listing_no", "account_id")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum("no_seats").alias("seats")))
     per_listing = pairs.groupBy("listing_no").agg(
