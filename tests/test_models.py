@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from encore.models.training import FittedState
 from encore.operators.metrics import roc_auc
-from encore.plans import modelling
+from encore.plans import audience, experiments, modelling
 from encore.sources.tables import read_tables
 
 
@@ -69,3 +69,24 @@ def test_beats_shuffled_labels(spark, fitted):
     real = roc_auc(holdout, score_col="predicted")[2]
     shuffled = holdout.withColumn("label", F.when(F.rand(1) < 0.07, 1).otherwise(0))
     assert real > roc_auc(shuffled, score_col="predicted")[2] + 0.1
+
+
+def test_linear_and_forest_models_clear_the_bar(spark, fitted):
+    base, _, state = fitted
+    line = experiments.logistic_regression_baseline(spark, base).first()
+    assert line.auc >= 0.75 and line.n_holdout == state.extra["n_holdout"]
+    penalized = {r.model: r for r in experiments.regularized_linear(spark, base).collect()}
+    assert set(penalized) == {"ridge", "lasso"} and penalized["lasso"].nonzero <= penalized["ridge"].nonzero
+    trees = {r.model: r for r in experiments.compare_tree_ensembles(spark, base).collect()}
+    assert all(r.auc >= 0.75 and r.n_holdout == line.n_holdout for r in trees.values()) and len(trees) == 2
+    assert trees["boosted_trees"].auc == state.extra["auc"]
+
+
+def test_campaign_gains_add_up(spark, fitted):
+    base, _, state = fitted
+    rows = audience.campaign_gains(spark, base).orderBy("decile").collect()
+    assert [r.decile for r in rows] == list(range(1, 11)) and max(r.accounts for r in rows) - min(r.accounts for r in rows) <= 1
+    assert sum(r.accounts for r in rows) == state.extra["n_holdout"]
+    assert sum(r.positives for r in rows) == state.extra["holdout_positives"]
+    captured = [r.captured for r in rows]
+    assert captured == sorted(captured) and captured[-1] == 1 and rows[0].lift >= 2
