@@ -1,4 +1,4 @@
-"""Whole groups from the sorted Arrow batches of a task."""
+"""Arrow batches of a task, regrouped: whole groups of sorted rows, and slices of bounded text."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -25,3 +26,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         kept.append(table[:, start:])
     if kept:
         yield np.concatenate(kept, axis=1)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts have at most ``most`` bytes, or a single row each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield batch.slice(start, end - start)
+        start = end

@@ -21,14 +21,17 @@ import numpy as np
 import pyarrow as pa
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from encore.llm.groups import text_slices
 from encore.llm.storage import stored
 
 # Words can't hold white space, so these stand for no word.
 START, END = b"\n", b"\r"
 LEAST_PAIRS = 2
+FILTER_BITS = 27  # of the filter that spares looking up unseen pairs: 16 MB
 DISCOUNTED = 5  # counts up to this one are discounted
 
 
@@ -51,13 +54,12 @@ def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _tokens(texts: list[str | None], hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, context, word) of every token; each text ends with ``END``."""
-    counts, words = [], []
+    words = []
     for text in texts:
         split = (text or "").encode().lower().split()
         split.append(END)
-        counts.append(len(split))
-        words.extend(map(hashes.__getitem__, split))
-    word = np.array(words, dtype=np.uint64)
+        words.append(np.fromiter(map(hashes.__getitem__, split), dtype=np.uint64, count=len(split)))
+    counts, word = [len(w) for w in words], np.concatenate(words)
     context = np.concatenate((np.array([hashes[START]], dtype=np.uint64), word[:-1]))[:len(word)]
     context[np.cumsum([0, *counts[:-1]])[:len(counts)]] = hashes[START]
     return np.repeat(np.arange(len(counts)), counts), context, word
@@ -65,9 +67,7 @@ def _tokens(texts: list[str | None], hashes: _Hashes) -> tuple[np.ndarray, np.nd
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _Hashes()
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in text_slices(whole, 0)):
         _, context, word = _tokens(batch.column(0).to_pylist(), hashes)
         words, times = np.unique(word, return_counts=True)
         _, place, pairs = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
@@ -148,22 +148,41 @@ def _pair_key():
     return key("context", "word")
 
 
-def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
-    for batch in batches:
-        ids = np.asarray(batch.column(0))
-        # Documents are named by the low 31 bits of their ids beside the common high ones.
-        for high in np.unique(ids >> 31):
-            part = np.flatnonzero(ids >> 31 == high)
-            row, context, word = _tokens(batch.column(1).take(pa.array(part)).to_pylist(), hashes)
-            keys = np.concatenate((word, pair_keys(context, word)))
-            order = np.argsort(keys, kind="stable")
-            keys = keys[order]
-            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            docs = (ids[part] & 0x7FFFFFFF).astype(np.int32)[row][order % len(row)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[first].view(np.int64)), pa.array(np.full(len(first), high)),
-                 pa.ListArray.from_arrays(np.append(first, len(keys)).astype(np.int32), docs)], names=["key", "high", "docs"])
+def seen_filter(pairs: DataFrame) -> np.ndarray:
+    """A bit for each value of a key's first ``FILTER_BITS`` bits, set if a pair of the model has it.
+
+    It has the same size for any model. Pairs whose bit is missing have no value to look up.
+    """
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    parts = (pairs.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(0x7FFF).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
+    for part, chunk in parts:
+        bits[part] = np.frombuffer(chunk, dtype=np.uint8)
+    return bits.ravel()
+
+
+def _requests(seen: Broadcast):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, bits = _Hashes(), seen.value
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
+            ids = np.asarray(batch.column(0))
+            # Documents are named by the low 31 bits of their ids beside the common high ones.
+            for high in np.unique(ids >> 31):
+                part = np.flatnonzero(ids >> 31 == high)
+                row, context, word = _tokens(batch.column(1).take(pa.array(part)).to_pylist(), hashes)
+                pairs = pair_keys(context, word)
+                place = (pairs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                known = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                keys, row = np.concatenate((word, pairs[known])), np.concatenate((row, row[known]))
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+                docs = (ids[part] & 0x7FFFFFFF).astype(np.int32)[row[order]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), pa.array(np.full(len(first), high)),
+                     pa.ListArray.from_arrays(np.append(first, len(keys)).astype(np.int32), docs)], names=["key", "high", "docs"])
+    return ask
 
 
 def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,9 +196,10 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
         return pd.Series([len((t or "").encode().split()) + 1 for t in texts], dtype="int64")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    seen = docs.sparkSession.sparkContext.broadcast(seen_filter(model.pairs))
     values = (model.words.select("key", "alone", "value", F.lit(1).alias("known"))
               .union(model.pairs.select("key", F.lit(0.0), "value", F.lit(0))))
-    sums = (texts.mapInArrow(_requests, "key long, high long, docs array<int>").join(values, "key")
+    sums = (texts.mapInArrow(_requests(seen), "key long, high long, docs array<int>").join(values, "key")
             .select("high", F.explode("docs").alias("low"), "alone", "value", "known")
             .groupBy("high", "low").agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known"))
             .select((F.shiftleft("high", 31) + F.col("low")).alias("id"), "alone", "value", "known"))
