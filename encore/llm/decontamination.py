@@ -4,7 +4,8 @@ An item counts as found where a passage of a text differs from it in at most a f
 
 * Texts are cut into item-sized windows at every word. A window can only match if it shares a run of
   words with some item: ``k`` edits break an item into at most ``k + 1`` unchanged runs, so one of them
-  has a known least length. Windows without such a run are skipped, which loses nothing.
+  has a known least length. Windows without such a run, or with too few words of any item, are skipped,
+  which loses nothing.
 * The CGK embedding walks over a window and, at each step, writes the current word and then moves on or
   stays, as a random bit for that step and word says. Two windows a few edits apart fall into step again
   after each edit, so a small edit distance becomes a small Hamming distance.
@@ -71,8 +72,6 @@ class ItemIndex:
         self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.ids = [item for item, _ in split]
         self.items = [np.array([self.numbers[w] for w in words], dtype=np.uint64) for _, words in split]
-        self.run = min((shared_run(len(i)) for i in self.items), default=1)
-        self.runs = np.unique(np.concatenate([self.run_keys(i) for i in self.items])) if split else np.zeros(0, np.uint64)
         # Items of similar length share a window size, that of the shortest of them.
         sizes: dict[int, list[int]] = {}
         for k in sorted(range(len(split)), key=lambda k: len(self.items[k])):
@@ -86,13 +85,16 @@ class ItemIndex:
                 row[:len(self.items[k])] = self.items[k]
             keys = self.embedding_keys(padded, size)
             order = np.argsort(keys, axis=1)
-            self.classes.append((size, longest, np.take_along_axis(keys, order, 1), np.array(members)[order]))
+            run = min(shared_run(len(self.items[k])) for k in members)
+            runs = np.unique(np.concatenate([self.run_keys(self.items[k], run) for k in members]))
+            self.classes.append((size, longest, run, runs, np.take_along_axis(keys, order, 1), np.array(members)[order]))
 
-    def run_keys(self, words: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def run_keys(words: np.ndarray, run: int) -> np.ndarray:
         """A number for each run of ``run`` words; 0 where a word is in no item."""
-        n = max(0, len(words) - self.run + 1)
+        n = max(0, len(words) - run + 1)
         keys, known = np.zeros(n, dtype=np.uint64), np.ones(n, dtype=bool)
-        for k in range(self.run):
+        for k in range(run):
             keys = _mix(keys + words[k:k + n] + np.uint64(1))
             known &= words[k:k + n] > 0
         return np.where(known, keys, np.uint64(0))
@@ -121,17 +123,21 @@ class ItemIndex:
 
         ``doc_of`` numbers each word's text.
         """
-        keys = self.run_keys(words)
-        hits = np.flatnonzero(keys)
-        hits = hits[np.isin(keys[hits], self.runs)]
+        known_words = np.concatenate(([0], np.cumsum(words > 0)))
+        run_keys = {run: self.run_keys(words, run) for _, _, run, *_ in self.classes}
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for size, longest, keys, members in self.classes if len(hits) else ():
+        for size, longest, run, runs, keys, members in self.classes:
+            hits = np.flatnonzero(run_keys[run])
+            hits = hits[np.isin(run_keys[run][hits], runs)]
             # A match that holds a hit starts at most an item and its edits before it.
             reach = longest + edits_allowed(longest)
             marks = np.zeros(len(words) + 1, dtype=np.int32)
             np.add.at(marks, np.maximum(hits - reach, 0), 1)
             np.add.at(marks, hits + 1, -1)
             starts = np.flatnonzero(np.cumsum(marks[:-1]))
+            # All but the edited words of a match are words of an item.
+            inside = known_words[np.minimum(starts + reach, len(words))] - known_words[starts]
+            starts = starts[inside >= size - edits_allowed(size)]
             for part in np.array_split(starts, len(starts) // 50_000 + 1):
                 cells = part[:, None] + np.arange(longest)
                 inside = np.minimum(cells, len(words) - 1)
