@@ -8,8 +8,8 @@ Few places have to be compared across documents. Of the seeds inside a string, t
 smallest identifier is its anchor; both copies of a string have the same anchor at the same place, and
 neighbouring strings mostly share theirs. Anchors with equal seeds form the first buckets. These are
 refined by the identifier of everything that an anchor's strings cover: rows that agree repeat the
-earliest of them as a whole. Only where a bucket still holds different surroundings, at the edges of
-repeated passages, are single strings compared.
+earliest of them as a whole. Where a bucket still holds different surroundings, at the edges of repeated
+passages, the same is done with small groups of strings, and at last with single ones.
 
 Identifiers have 64 bits, and a bucket and its refinement are compared together.
 """
@@ -28,10 +28,12 @@ from encore.llm.groups import whole_groups
 from encore.llm.storage import stored
 
 SEED = 16
+BLOCKS = (16, 1)  # strings compared together at each further level
 LETTERS = np.random.default_rng(1).integers(1, 2 ** 63, 256, dtype=np.uint64)
 # What an anchor still needs: to be compared, nothing as an equal one came earlier, or single strings.
 OPEN, REPEATED, MIXED = 0, 1, 2
-ANCHORS = "bucket long, surround long, id long, first int, last int, state int"
+# Strings start from ``first`` to ``first + more``; their anchor is ``place`` bytes after ``first``.
+ANCHORS = "bucket long, surround long, id long, first int, more int, place int, state int"
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -39,21 +41,28 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def identifiers(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the ``SEED`` bytes and of the ``length`` bytes that start at each place."""
-    now, size, seeds = LETTERS[np.frombuffer(data, dtype=np.uint8)], 1, None
-    while 2 * size <= length:
+def identifiers(data: bytes, *lengths: int) -> list[np.ndarray]:
+    """For each of ``lengths``, identifiers of so many bytes from each place of ``data`` on."""
+    now, size, made = LETTERS[np.frombuffer(data, dtype=np.uint8)], 1, {}
+    while True:
+        for length in lengths:
+            if size <= length < 2 * size:
+                made[length] = now if size == length else _join(now[:size - length], now[length - size:])
+        if 2 * size > max(lengths):
+            return [made[length] for length in lengths]
         now, size = _join(now[:-size], now[size:]), 2 * size
-        if size == SEED:
-            seeds = now
-    return seeds, now if size == length else _join(now[:size - length], now[length - size:])
+
+
+def _surround(strings: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Identifier of all bytes that the strings from ``first`` to ``last`` cover, and of the anchor's place in them."""
+    return _join(_join(strings[first], strings[last]), ((last - first << 16) + anchor - first).astype(np.uint64))
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """(seed, surround, first start, last start) per anchor of the strings of ``length`` bytes in ``data``."""
+    """(seed, surround, first start, last start, place) per anchor of the strings of ``length`` bytes in ``data``."""
     if len(data) < length:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
-    seeds, strings = identifiers(data, length)
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+    seeds, strings = identifiers(data, SEED, length)
     # The place in the low bits makes the first of equal seeds win.
     low = np.uint64((1 << max(1, len(data).bit_length())) - 1)
     least = (seeds & ~low) | np.arange(len(seeds), dtype=np.uint64)
@@ -64,18 +73,34 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     at = (least & low).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     last = np.concatenate((first[1:], [len(at)])) - 1
-    surround = _join(_join(strings[first], strings[last]), ((last - first) * length + at[first] - first).astype(np.uint64))
-    return seeds[at[first]], surround, first, last
+    return seeds[at[first]], _surround(strings, first, last, at[first]), first, last, at[first]
 
 
-def _settle(bucket: np.ndarray, surround: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+def blocks(data: bytes, length: int, size: int, first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like ``anchors``, for groups of at most ``size`` strings with equal distances to their anchor.
+
+    Copies of any string of a group share what is common to the whole group, its core, so the core's
+    identifier takes the seed's place. Where copies end, most groups then stand alone.
+    """
+    cores, strings = identifiers(data, length - size + 1, length)
+    low, high = (anchor - last) // size, (anchor - first) // size
+    times = high - low + 1
+    row = np.repeat(np.arange(len(first)), times)
+    block = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    place = anchor[row]
+    start, end = np.maximum(first[row], place - (block + 1) * size + 1), np.minimum(last[row], place - block * size)
+    return _join(cores[place - block * size], block.astype(np.uint64)), _surround(strings, start, end, place), start, end, place
+
+
+def _settle(bucket: np.ndarray, surround: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+            ids: np.ndarray) -> pa.RecordBatch:
     """Rows of ``ANCHORS`` for one batch, with the states that the batch itself tells.
 
     Rows that need no others go to buckets of their own. A bucket thus gathers at most one row from
     each batch, however many documents share a seed.
     """
     order = np.lexsort((first, ids, surround, bucket))
-    bucket, surround, ids, first, last = (c[order] for c in (bucket, surround, ids, first, last))
+    bucket, surround, ids, first, last, anchor = (c[order] for c in (bucket, surround, ids, first, last, anchor))
     opens = np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(bucket)]
     new = opens | np.concatenate(([True], surround[1:] != surround[:-1]))[:len(bucket)]
     group = np.cumsum(opens) - 1
@@ -83,13 +108,14 @@ def _settle(bucket: np.ndarray, surround: np.ndarray, ids: np.ndarray, first: np
     state = np.where(~new, REPEATED, np.where(mixed, MIXED, OPEN))
     alone = _join(ids.astype(np.uint64), first.astype(np.uint64))
     columns = (np.where(opens, bucket, alone).view(np.int64), surround.view(np.int64), ids.astype(np.int64),
-               first.astype(np.int32), last.astype(np.int32), state.astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "surround", "id", "first", "last", "state"])
+               *(c.astype(np.int32) for c in (first, last - first, anchor - first, state)))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                      names=["bucket", "surround", "id", "first", "more", "place", "state"])
 
 
 def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle whole buckets: equals of an earlier row are ``REPEATED``, the rest of a varied bucket ``MIXED``."""
-    for bucket, surround, ids, first, last, state in whole_groups(batches):
+    for bucket, surround, ids, first, more, place, state in whole_groups(batches):
         opens = np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(bucket)]
         new = opens | np.concatenate(([True], surround[1:] != surround[:-1]))[:len(bucket)]
         group = np.cumsum(opens) - 1
@@ -97,41 +123,28 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixed = ((np.bincount(group[new]) > 1) | (np.bincount(group, state == MIXED) > 0))[group]
         state = np.where(~new, REPEATED, np.where((state == OPEN) & mixed, MIXED, state))
         keep = state != OPEN
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (ids, first.astype(np.int32), last.astype(np.int32), state.astype(np.int32))],
-                                         names=["id", "first", "last", "state"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[keep])] + [pa.array(c[keep].astype(np.int32)) for c in (first, more, place, state)],
+                                         names=["id", "first", "more", "place", "state"])
 
 
 def _settled(rows: DataFrame) -> DataFrame:
     return (rows.repartition("bucket").sortWithinPartitions("bucket", "surround", "id", "first")
-            .mapInArrow(_refine, "id long, first int, last int, state int"))
+            .mapInArrow(_refine, "id long, first int, more int, place int, state int"))
 
 
-def _anchor_rows(length: int):
+def _rows(divide):
+    """Arrow function that settles what ``divide`` makes of each text and, if given, its open spans."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seed, surround, first, last = anchors((text or "").encode(), length)
-                parts.append((seed, surround, np.full(len(seed), key, dtype=np.int64), first, last))
+            for key, text, *spans in zip(*(c.to_pylist() for c in batch.columns)):
+                columns = divide((text or "").encode(), *(np.array(s, dtype=np.int64).T for s in spans))
+                parts.append((*columns, np.full(len(columns[0]), key, dtype=np.int64)))
             if parts:
                 yield _settle(*map(np.concatenate, zip(*parts)))
     return emit
 
 
-def _string_rows(length: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for key, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                _, strings = identifiers(text.encode(), length)
-                starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-                parts.append((strings[starts], np.full(len(starts), key, dtype=np.int64), starts))
-            if parts:
-                strings, ids, starts = map(np.concatenate, zip(*parts))
-                yield _settle(strings, np.zeros(len(strings), dtype=np.uint64), ids, starts, starts)
-    return emit
-
-
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +153,9 @@ def _cut(length: int):
                 data = (text or "").encode()
                 edges = np.zeros(len(data) + 1, dtype=np.int64)
                 if spans:
-                    np.add.at(edges, [s["first"] for s in spans], 1)
-                    np.add.at(edges, [s["last"] + length for s in spans], -1)
+                    first, more = np.array(spans, dtype=np.int64).T
+                    np.add.at(edges, first, 1)
+                    np.add.at(edges, first + more + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
                 starts = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -165,14 +179,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     if length < 2 * SEED:
         raise ValueError(f"length must be at least {2 * SEED}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    coarse = stored(_settled(texts.mapInArrow(_anchor_rows(length), ANCHORS)), "anchors")
-
-    def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
-    mixed = texts.join(by_document(coarse.where(F.col("state") == MIXED)), "id")
-    fine = stored(_settled(mixed.select("id", "text", "spans").mapInArrow(_string_rows(length), ANCHORS)), "strings")
-    repeated = by_document(coarse.union(fine).where(F.col("state") == REPEATED))
-    return (texts.join(repeated, "id", "left").select("id", "text", "spans")
+    def by_document(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy("id").agg(F.collect_list(F.array(*columns)).alias("spans"))
+
+    # Each level only looks at what the one before it left mixed.
+    level = stored(_settled(texts.mapInArrow(_rows(lambda data: anchors(data, length)), ANCHORS)), "anchors")
+    repeated = level.where(F.col("state") == REPEATED)
+    for size in BLOCKS:
+        def divide(data: bytes, spans: np.ndarray, size: int = size) -> tuple[np.ndarray, ...]:
+            first, more, place = spans
+            return blocks(data, length, size, first, first + more, first + place)
+
+        mixed = texts.join(by_document(level.where(F.col("state") == MIXED), "first", "more", "place"), "id")
+        level = stored(_settled(mixed.select("id", "text", "spans").mapInArrow(_rows(divide), ANCHORS)), f"strings-by-{size}")
+        repeated = repeated.union(level.where(F.col("state") == REPEATED))
+    return (texts.join(by_document(repeated, "first", "more"), "id", "left").select("id", "text", "spans")
             .mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_col))
