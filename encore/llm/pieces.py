@@ -9,6 +9,7 @@ space, every space settles all paths, so words are looked up in a cache of finis
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # What a character without a piece scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
+BEGINNING, NOTHING = (-1, 0.0), (-2, 0.0)
 CACHED_WORDS, CACHED_LENGTH = 1 << 19, 64
 
 
 class Vocabulary(NamedTuple):
-    """Pieces with their ids and scores, ids of the 256 bytes, and the bytes that each id stands for."""
+    """Ids of the 256 bytes, the bytes that each id stands for, and the pieces with ids and scores.
 
-    pieces: dict[str, tuple[int, float]]
+    ``starts`` also holds the beginnings of pieces that are none themselves, as ``BEGINNING``.
+    """
+
+    starts: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
     texts: tuple[bytes, ...]
     longest: int
@@ -38,6 +43,10 @@ class Vocabulary(NamedTuple):
     breaks_at_spaces: bool
 
 
+def with_beginnings(pieces: dict[str, tuple[int, float]]) -> dict[str, tuple[int, float]]:
+    return {piece[:k]: BEGINNING for piece in pieces for k in range(1, len(piece))} | pieces
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a SentencePiece model that has byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -55,7 +64,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             texts.append(piece.replace(SPACE, " ").encode())
     if not all(byte_ids):
         raise ValueError("the model has no byte pieces")
-    return Vocabulary(pieces, tuple(byte_ids), tuple(texts), max(map(len, pieces)),
+    return Vocabulary(with_beginnings(pieces), tuple(byte_ids), tuple(texts), max(map(len, pieces)),
                       min(score for _, score in pieces.values()) - UNKNOWN_PENALTY,
                       not any(SPACE in piece.lstrip(SPACE) for piece in pieces))
 
@@ -66,44 +75,67 @@ def viterbi(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
     ``text`` has ``SPACE`` for spaces. Of equally good segmentations, the one whose last piece is
     longest wins.
     """
-    pieces, _, _, longest, unknown, _ = vocabulary
+    starts, longest, size = vocabulary.starts, vocabulary.longest, len(text)
     scores, back = {0: 0.0}, {}
-    # For every place, the first boundary of its path since the last check that settled something.
+    # For every place reached, the boundary that its path crossed when text was last settled.
     through = {0: 0}
-    done, size = 0, len(text)
-    for end in range(1, size + 1):
-        best = None
-        for start in range(max(done, end - longest), end):
-            known = pieces.get(text[start:end])
-            if known is None:
-                if start < end - 1:
+    done = 0
+    for start in range(size + 1):
+        if start == size or start and start % longest == 0:
+            # All ways on lead through the places reached so far. If their paths agree, the text before is settled.
+            live = [k for k in scores if k >= start]
+            shared = {through[k] for k in live}
+            if start == size or len(shared) == 1:
+                settled = at = size if start == size else shared.pop()
+                ids: list[int] = []
+                while at > done:
+                    last, piece = back[at]
+                    ids.extend((piece,) if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(text[last].encode())])
+                    at = last
+                if ids:
+                    yield ids[::-1]
+                done, top = settled, max(scores[k] for k in live)
+                scores, through = {k: scores[k] - top for k in live}, {k: k for k in live}
+                back = {k: b for k, b in back.items() if k > done}
+            if start == size:
+                return
+        here, origin = scores.pop(start), through[start]
+        for end in range(start + 1, min(start + longest, size) + 1):
+            piece, score = starts.get(text[start:end], NOTHING)
+            if piece < 0:
+                if end == start + 1:
+                    score = vocabulary.unknown
+                elif piece == NOTHING[0]:
+                    break
+                else:
+                    continue
+            if end not in scores or here + score > scores[end]:
+                scores[end], back[end], through[end] = here + score, (start, piece), origin
+
+
+def split_word(word: str, vocabulary: Vocabulary) -> list[int]:
+    """Ids of the best segmentation of a short text, as ``viterbi`` finds them, without a window to settle."""
+    get, size = vocabulary.starts.get, len(word)
+    scores, back = [0.0] + [-math.inf] * size, [(0, 0)] * (size + 1)
+    for start in range(size):
+        here = scores[start]
+        for end in range(start + 1, size + 1):
+            piece, score = get(word[start:end], NOTHING)
+            if piece < 0:
+                if end == start + 1:
+                    score = vocabulary.unknown
+                elif piece == -2:
+                    break
+                else:
                     continue
-                known = (-1, unknown)
-            if best is None or scores[start] + known[1] > best:
-                best, back[end] = scores[start] + known[1], (start, known[0])
-        scores[end], through[end] = best, through[back[end][0]]
-        scores.pop(end - longest, None)
-        if end % longest and end < size:
-            continue
-        # A piece may still start at any of the last places. If their paths agree, the text before is settled.
-        live = range(max(done, end - longest + 1), end + 1)
-        shared = {through[k] for k in live}
-        if end < size and len(shared) > 1:
-            continue
-        settled = end if end == size else shared.pop()
-        ids: list[int] = []
-        at = settled
-        while at > done:
-            start, piece = back[at]
-            ids.extend((piece,) if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(text[start].encode())])
-            at = start
-        if ids:
-            yield ids[::-1]
-        done = settled
-        top = max(scores[k] for k in live)
-        scores = {k: scores[k] - top for k in live}
-        through = {k: k for k in live}
-        back = {k: b for k, b in back.items() if k > done}
+            if here + score > scores[end]:
+                scores[end], back[end] = here + score, (start, piece)
+    ids: list[int] = []
+    while size:
+        start, piece = back[size]
+        ids.extend((piece,) if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start].encode())])
+        size = start
+    return ids[::-1]
 
 
 class Encoder:
@@ -114,10 +146,9 @@ class Encoder:
         self._word = lru_cache(CACHED_WORDS)(self._segment)
 
     def _segment(self, text: str) -> bytes:
-        ids = array("i")
-        for part in viterbi(text, self.vocabulary):
-            ids.extend(part)
-        return ids.tobytes()
+        if len(text) <= CACHED_LENGTH:
+            return array("i", split_word(text, self.vocabulary)).tobytes()
+        return b"".join(array("i", part).tobytes() for part in viterbi(text, self.vocabulary))
 
     def encode(self, text: str) -> np.ndarray:
         parts = []

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from corpus_rows import ODD_TEXTS, frame, prose
 
-from encore.llm.pieces import Encoder, Vocabulary, decode_ids, encode_texts, load_vocabulary, viterbi
+from encore.llm.pieces import Encoder, Vocabulary, decode_ids, encode_texts, load_vocabulary, viterbi, with_beginnings
 
 
 @pytest.fixture(scope="module")
@@ -15,18 +15,19 @@ def vocabulary():
 
 def small_vocabulary(rng):
     pieces = {"".join(rng.choices("ab▁", k=rng.randint(1, 4))) for _ in range(14)} | {"a", "▁"}
-    return Vocabulary({p: (256 + k, -rng.random() * 9) for k, p in enumerate(sorted(pieces))}, tuple(range(256)),
+    return Vocabulary(with_beginnings({p: (256 + k, -rng.random() * 9) for k, p in enumerate(sorted(pieces))}), tuple(range(256)),
                       tuple(bytes([b]) for b in range(256)) + tuple(p.replace("▁", " ").encode() for p in sorted(pieces)),
                       max(map(len, pieces)), -20.0, False)
 
 
 def best_score(text, vocabulary):
+    known = {p: score for p, (k, score) in vocabulary.starts.items() if k >= 0}
     scores = []
     for n in range(len(text)):
         for cuts in combinations(range(1, len(text)), n):
             parts = [text[a:b] for a, b in zip((0, *cuts), (*cuts, len(text)))]
-            if all(p in vocabulary.pieces or len(p) == 1 for p in parts):
-                scores.append(sum(vocabulary.pieces.get(p, (0, vocabulary.unknown))[1] for p in parts))
+            if all(p in known or len(p) == 1 for p in parts):
+                scores.append(sum(known.get(p, vocabulary.unknown) for p in parts))
     return max(scores)
 
 
@@ -34,7 +35,7 @@ def test_segmentation_is_optimal():
     rng = random.Random(9)
     for _ in range(150):
         vocabulary = small_vocabulary(rng)
-        by_id = {k: score for k, score in vocabulary.pieces.values()}
+        by_id = {k: score for k, score in vocabulary.starts.values()}
         text = "".join(rng.choices("ab▁", k=rng.randint(1, 13)))
         ids = [k for part in viterbi(text, vocabulary) for k in part]
         assert b"".join(vocabulary.texts[k] for k in ids).decode() == text.replace("▁", " ")
