@@ -1,6 +1,6 @@
 """A bigram language model with Katz backoff, counted, stored and applied as tables.
 
-A pair of words seen at least ``LEAST_PAIRS`` times has its Good-Turing discounted relative frequency.
+A pair of words that was seen has its Good-Turing discounted relative frequency.
 The probability left over in a context is spread over all other words in proportion to their own
 probability, by a weight that makes each context's probabilities add up to exactly one. Single words
 have add-one smoothed frequencies, with one share for all unknown words.
@@ -8,21 +8,23 @@ have add-one smoothed frequencies, with one share for all unknown words.
 In logarithms a token's probability is that of the word, plus the weight of its context, plus a
 correction if the pair was seen. A text's score is therefore a sum over its words and seen pairs, so
 texts are scored by one join with the model and one sum. Words and pairs travel as 64-bit hashes, and a
-hash that many documents of a batch share travels once, with the list of those documents.
+hash that many documents of a batch share travels once, with the list of those documents. Pairs are by
+far the most of it, so they are counted in packed arrays and looked up in ``PASSES`` passes over the
+texts, each with its own share of the words and contexts; disk then holds one share at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pandas as pd
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.groups import text_slices
@@ -30,8 +32,8 @@ from encore.llm.storage import stored
 
 # Words can't hold white space, so these stand for no word.
 START, END = b"\n", b"\r"
-LEAST_PAIRS = 2
-FILTER_BITS = 27  # of the filter that spares looking up unseen pairs: 16 MB
+PASSES = 4
+PART_BITS = 12  # first bits of a key that say which pairs are added up together
 DISCOUNTED = 5  # counts up to this one are discounted
 
 
@@ -66,14 +68,23 @@ def _tokens(texts: list[str | None], hashes: _Hashes) -> tuple[np.ndarray, np.nd
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair counts of each batch, packed into one row for each value of the first ``PART_BITS`` bits of the keys."""
     hashes = _Hashes()
     for batch in (part for whole in batches for part in text_slices(whole, 0)):
         _, context, word = _tokens(batch.column(0).to_pylist(), hashes)
-        words, times = np.unique(word, return_counts=True)
-        _, place, pairs = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
-        columns = (np.concatenate((np.zeros(len(words), dtype=np.uint64), context[place])).view(np.int64),
-                   np.concatenate((words, word[place])).view(np.int64), np.concatenate((times, pairs)))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "word", "n"])
+        keys, place, times = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+        parts, starts = np.unique(keys >> np.uint64(64 - PART_BITS), return_index=True)
+        packed = [[c.tobytes() for c in np.split(column, starts[1:])] for column in (context[place], word[place], times)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), *[pa.array(c, pa.binary()) for c in packed]],
+                                         names=["part", "context", "word", "n"])
+
+
+def _add_up(packed: pa.Table) -> pa.Table:
+    context, word, times = (np.frombuffer(b"".join(packed[c].to_pylist()), dtype=np.int64) for c in ("context", "word", "n"))
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
+    return pa.table({"context": context[first], "word": word[first], "n": np.add.reduceat(times[order], first)})
 
 
 def good_turing(numbers: dict[int, int]) -> dict[int, float]:
@@ -92,10 +103,10 @@ def good_turing(numbers: dict[int, int]) -> dict[int, float]:
 
 
 class KatzModel(NamedTuple):
-    """``words``: (key, n, alone, value); ``pairs``: (context, word, key, value). Values are log10.
+    """``words``: (key, n, alone, value); ``pairs``: (context, word, value). Values are log10.
 
     ``alone`` is a word's own probability; ``value`` adds the weight it has as a context, or for a pair
-    corrects the sum of both.
+    corrects the sum of both. Only the counts of pairs are stored; their values are worked out when read.
     """
 
     words: DataFrame
@@ -107,23 +118,21 @@ class KatzModel(NamedTuple):
 
 def train(texts: DataFrame, text_col: str = "text") -> KatzModel:
     """Fit the model to all of ``texts``. A null text is an empty one."""
-    seen = Observation()
-    counts = (texts.select(F.col(text_col).alias("text")).mapInArrow(_count, "context long, word long, n long")
-              .groupBy("context", "word").agg(F.sum("n").alias("n"))
-              .observe(seen, *[F.count_if((F.col("context") != 0) & (F.col("n") == r)).alias(str(r)) for r in range(1, DISCOUNTED + 2)]))
-    counts = stored(counts.where((F.col("context") == 0) | (F.col("n") >= LEAST_PAIRS)), "ngram-counts")
-    factors = good_turing({int(r): n for r, n in seen.get.items()})
-
-    single = counts.where("context = 0").select("word", "n")
+    counts = stored(texts.select(F.col(text_col).alias("text")).mapInArrow(_count, "part long, context binary, word binary, n binary")
+                    .groupBy("part").applyInArrow(_add_up, "context long, word long, n long"), "pair-counts")
+    # Every word has a context, so its pairs add up to its own count.
+    single = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, vocabulary, texts_read = single.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == word_hash(END), F.col("n"))), F.lit(0))).first()
+    factors = good_turing(dict(map(tuple, counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
+
     size = tokens + vocabulary + 1
     single = single.withColumn("p", (F.col("n") + 1) / F.lit(float(size)))
 
     factor = F.lit(1.0)
     for r, value in factors.items():
         factor = F.when(F.col("n") == r, F.lit(value)).otherwise(factor)
-    pairs = counts.where("context <> 0").withColumn("mass", factor * F.col("n")).join(single.select("word", "p"), "word")
+    pairs = counts.join(single.select("word", "p").hint("shuffle_hash"), "word").withColumn("mass", factor * F.col("n"))
     # A text's start is a context too, as often as there are texts.
     totals = single.select(F.col("word").alias("context"), F.col("n").alias("total")).union(
         texts.sparkSession.createDataFrame([(word_hash(START), texts_read)], "context long, total long"))
@@ -135,9 +144,8 @@ def train(texts: DataFrame, text_col: str = "text") -> KatzModel:
     start = weights.where(F.col("context") == word_hash(START)).first()
     words = stored(single.join(weights.withColumnRenamed("context", "word"), "word", "left").select(
         F.col("word").alias("key"), "n", F.log10("p").alias("alone"), (F.log10("p") + F.coalesce("weight", F.lit(0.0))).alias("value")), "words")
-    pairs = stored(pairs.join(weights, "context").select(
-        "context", "word", _pair_key().alias("key"),
-        (F.log10(F.col("mass") / F.col("total")) - F.log10("p") - F.col("weight")).alias("value")), "pairs")
+    pairs = pairs.join(weights.hint("shuffle_hash"), "context").select(
+        "context", "word", (F.log10(F.col("mass") / F.col("total")) - F.log10("p") - F.col("weight")).alias("value"))
     return KatzModel(words, pairs, tokens, -math.log10(size), start["weight"] if start else 0.0)
 
 
@@ -148,37 +156,28 @@ def _pair_key():
     return key("context", "word")
 
 
-def seen_filter(pairs: DataFrame) -> np.ndarray:
-    """A bit for each value of a key's first ``FILTER_BITS`` bits, set if a pair of the model has it.
-
-    It has the same size for any model. Pairs whose bit is missing have no value to look up.
-    """
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    parts = (pairs.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(0x7FFF).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bits = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
-    for part, chunk in parts:
-        bits[part] = np.frombuffer(chunk, dtype=np.uint8)
-    return bits.ravel()
+def _share(word: str):
+    """Which pass looks up a word, or the pairs it is the context of."""
+    return F.pmod(F.col(word), F.lit(PASSES))
 
 
-def _requests(seen: Broadcast):
+def _requests(share: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits = _Hashes(), seen.value
+        hashes = _Hashes()
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
             ids = np.asarray(batch.column(0))
             # Documents are named by the low 31 bits of their ids beside the common high ones.
             for high in np.unique(ids >> 31):
                 part = np.flatnonzero(ids >> 31 == high)
                 row, context, word = _tokens(batch.column(1).take(pa.array(part)).to_pylist(), hashes)
-                pairs = pair_keys(context, word)
-                place = (pairs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                known = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                keys, row = np.concatenate((word, pairs[known])), np.concatenate((row, row[known]))
+                words, pairs = (np.flatnonzero(x.view(np.int64) % PASSES == share) for x in (word, context))
+                keys = np.concatenate((word[words], pair_keys(context[pairs], word[pairs])))
+                if not len(keys):
+                    continue
                 order = np.argsort(keys, kind="stable")
-                keys = keys[order]
+                keys, row = keys[order], np.concatenate((row[words], row[pairs]))[order]
                 first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-                docs = (ids[part] & 0x7FFFFFFF).astype(np.int32)[row[order]]
+                docs = (ids[part] & 0x7FFFFFFF).astype(np.int32)[row]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[first].view(np.int64)), pa.array(np.full(len(first), high)),
                      pa.ListArray.from_arrays(np.append(first, len(keys)).astype(np.int32), docs)], names=["key", "high", "docs"])
@@ -196,13 +195,16 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
         return pd.Series([len((t or "").encode().split()) + 1 for t in texts], dtype="int64")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    seen = docs.sparkSession.sparkContext.broadcast(seen_filter(model.pairs))
-    values = (model.words.select("key", "alone", "value", F.lit(1).alias("known"))
-              .union(model.pairs.select("key", F.lit(0.0), "value", F.lit(0))))
-    sums = (texts.mapInArrow(_requests(seen), "key long, high long, docs array<int>").join(values, "key")
+    parts = []
+    for share in range(PASSES):
+        values = (model.words.where(_share("key") == share).select("key", "alone", "value", F.lit(1).alias("known"))
+                  .union(model.pairs.where(_share("context") == share).select(_pair_key(), F.lit(0.0), "value", F.lit(0))))
+        parts.append(stored(
+            texts.mapInArrow(_requests(share), "key long, high long, docs array<int>").join(values.hint("shuffle_hash"), "key")
             .select("high", F.explode("docs").alias("low"), "alone", "value", "known")
-            .groupBy("high", "low").agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known"))
-            .select((F.shiftleft("high", 31) + F.col("low")).alias("id"), "alone", "value", "known"))
+            .groupBy("high", "low").agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known")), "score-parts"))
+    sums = (reduce(DataFrame.union, parts).groupBy((F.shiftleft("high", 31) + F.col("low")).alias("id"))
+            .agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known")))
     known = F.coalesce("known", F.lit(0))
     missing = (F.col("n_tokens") - known) * F.lit(model.unknown)
     return (texts.select("id", tokens("text").alias("n_tokens")).join(sums, "id", "left")

@@ -29,10 +29,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then read the same rows however often they run and whichever executors are lost.
     Shuffle files of the finished plan are only deleted once the driver has collected its garbage,
-    so that is asked for here: a job of several steps then needs disk for one step at a time.
+    so that is asked for here: a job of several steps then needs disk for one step at a time. Spark's
+    events may still hold a plan that has just ended; it goes before the next one starts.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    spark._jvm.System.gc()
     df.write.option("compression", "zstd").parquet(path)
     gc.collect()
     spark._jvm.System.gc()

@@ -31,8 +31,7 @@ def test_scores_match_a_recursive_evaluation(spark, trained):
     factors = good_turing(Counter(pairs.values()))
     followers = defaultdict(dict)
     for (a, b), n in pairs.items():
-        if n >= 2:
-            followers[a][b] = n * factors.get(n, 1)
+        followers[a][b] = n * factors.get(n, 1)
 
     def alone(b):
         return (single[b] + 1) / size
@@ -57,6 +56,13 @@ def test_scores_match_a_recursive_evaluation(spark, trained):
         assert r.score == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip([START] + tokens, tokens)))
 
 
+def test_pairs_seen_once_count(spark):
+    model = train(frame(spark, [(1, "red fox"), (2, "red hen"), (3, "old hen")]))
+    docs = frame(spark, [(1, "old hen"), (2, "old fox")])
+    seen, unseen = (r.score - r.base_score for r in score(docs, model).orderBy("doc_id").collect())
+    assert model.pairs.count() == 7 and seen > unseen + 0.3
+
+
 def test_context_helps_on_held_out_texts(spark):
     rng = random.Random(22)
     chain = {k: rng.sample(range(300), 4) for k in range(300)}
