@@ -1,14 +1,14 @@
 """Quality rules whose cutoffs are chosen so that few good documents are rejected.
 
 Each rule rejects texts on which one statistic is too high. Labelled documents are split in two by
-a hash of their id. The first half picks a cutoff per rule and stratum (a language); the second half
-certifies it: walking from the most lenient cutoff to stricter ones, the hypothesis "this cutoff
-rejects more than the allowed share of good documents" is tested with its exact binomial tail, and
-the walk ends at the first cutoff that can't refute it. Testing in that fixed order needs no correction
-within a walk; over all rules and strata the error level is divided by their number (Bonferroni). With
-probability ``1 - error`` every certified cutoff keeps its promise at once, and all rules together
-reject at most the ``risk`` share of good documents in each stratum. A stratum with too few labels
-gets no cutoffs, so its documents pass.
+a hash of their id. For each stratum (a language), the first half puts the cutoffs of all rules in one
+order, those that catch most bad texts for each good one lost first; each step makes one rule stricter.
+The second half certifies a part of that order: step by step, the hypothesis "the rules together reject
+more than the allowed share of good documents" is tested with its exact binomial tail, and the walk ends
+at the first step that can't refute it. Testing in a fixed order needs no correction within a walk; over
+the strata the error level is divided by their number (Bonferroni). With probability ``1 - error`` the
+rules together reject at most the ``risk`` share of good documents in every stratum. A stratum with too
+few labels gets no cutoffs, so its documents pass.
 """
 
 from __future__ import annotations
@@ -97,36 +97,69 @@ def binomial_tail(hits: int, trials: int, rate: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in logs))
 
 
+def cutoff_order(bad: list[list[int]], good: list[list[int]]) -> list[tuple[int, int]]:
+    """Steps (rule, cutoff), from how many bad and good texts each rule rejects at each of its cutoffs."""
+    order, at = [], [-1] * len(bad)
+    while True:
+        steps = []
+        for r, (caught, lost) in enumerate(zip(bad, good)):
+            had, cost = (caught[at[r]], lost[at[r]]) if at[r] >= 0 else (0, 0)
+            steps += [((caught[k] - had) / (lost[k] - cost + 1), -k, r) for k in range(at[r] + 1, len(caught))
+                      if caught[k] - had > lost[k] - cost]
+        if not steps:
+            return order
+        _, k, r = max(steps)
+        order += [(r, j) for j in range(at[r] + 1, 1 - k)]
+        at[r] = -k
+
+
 def certified_cutoffs(labelled: DataFrame, risk: float = 0.02, error: float = 0.05) -> dict[tuple[str | None, str], float]:
     """Cutoff per (stratum, statistic), from ``labelled``: ``stratum``, ``good``, ``holdout`` and the
     statistics. Rules that help no stratum, or can't be certified, are absent."""
-    levels = F.array(*[F.struct(F.lit(r.statistic).alias("statistic"),
-                                # How many cutoffs of the grid reject the text; they are the last ones.
-                                sum(((F.col(r.statistic) > c).cast("int") for c in r.grid), F.lit(0)).alias("rejecting"))
-                       for r in RULES])
-    seen: dict[tuple, Counter] = defaultdict(Counter)
-    for row in (labelled.select("stratum", "good", "holdout", F.inline(levels))
-                .groupBy("stratum", "good", "holdout", "statistic", "rejecting").count().collect()):
-        seen[row["stratum"], row["statistic"], row["good"], row["holdout"]][row["rejecting"]] += row["count"]
-
-    strata = {key[0] for key in seen}
-    level = error / max(1, len(strata) * len(RULES))
+    # How many cutoffs of a rule's grid reject the text; they are the last ones.
+    rejecting = [sum(((F.col(r.statistic) > c).cast("int") for c in r.grid), F.lit(0)) for r in RULES]
+    levels = F.array(*[F.struct(F.lit(k).alias("rule"), n.alias("rejecting")) for k, n in enumerate(rejecting)])
+    seen: dict[object, Counter] = defaultdict(Counter)
+    for row in (labelled.where("not holdout").select("stratum", "good", F.inline(levels))
+                .groupBy("stratum", "good", "rule", "rejecting").count().collect()):
+        seen[row["stratum"]][row["good"], row["rule"], row["rejecting"]] = row["count"]
+
+    orders = {}
+    for stratum, counts in seen.items():
+        bad, good = ([[sum(counts[kind, r, n] for n in range(len(rule.grid) - k, len(rule.grid) + 1)) for k in range(len(rule.grid))]
+                      for r, rule in enumerate(RULES)] for kind in (False, True))
+        if order := cutoff_order(bad, good):
+            orders[stratum] = order
+    if not orders:
+        return {}
+
+    # The step from which a text is rejected, for each rule and number of rejecting cutoffs.
+    steps = []
+    for stratum, order in orders.items():
+        place = {step: k for k, step in enumerate(order)}
+        steps.append((stratum, [[place.get((r, len(rule.grid) - n), len(order)) for n in range(len(rule.grid) + 1)]
+                                for r, rule in enumerate(RULES)]))
+    known = labelled.sparkSession.createDataFrame(steps, T.StructType([
+        T.StructField("known", labelled.schema["stratum"].dataType), T.StructField("steps", T.ArrayType(T.ArrayType(T.IntegerType())))]))
+    joint: dict[tuple, Counter] = defaultdict(Counter)
+    for row in (labelled.join(F.broadcast(known), F.col("stratum").eqNullSafe(F.col("known")))
+                .select("stratum", "good", "holdout", F.least(*[F.col("steps")[r][n] for r, n in enumerate(rejecting)]).alias("step"))
+                .groupBy("stratum", "good", "holdout", "step").count().collect()):
+        joint[row["stratum"], row["good"], row["holdout"]][row["step"]] = row["count"]
+
     cutoffs = {}
-    for stratum in strata:
-        for rule in RULES:
-            def rejected(k: int, good: bool, holdout: bool) -> int:
-                counts = seen[stratum, rule.statistic, good, holdout]
-                return sum(n for rejecting, n in counts.items() if rejecting >= len(rule.grid) - k)
-            trials, best, gain = sum(seen[stratum, rule.statistic, True, True].values()), None, 0
-            for k, cutoff in enumerate(rule.grid):
-                if binomial_tail(rejected(k, True, True), trials, risk / len(RULES)) > level:
-                    break
-                # The first half of the labels says what a cutoff is worth: bad texts caught less good ones lost.
-                worth = rejected(k, False, False) - rejected(k, True, False)
-                if worth > gain:
-                    best, gain = cutoff, worth
-            if best is not None:
-                cutoffs[stratum, rule.statistic] = best
+    for stratum, order in orders.items():
+        trials = sum(joint[stratum, True, True].values())
+        lost = worth = gain = best = 0
+        for k in range(len(order)):
+            lost += joint[stratum, True, True][k]
+            if binomial_tail(lost, trials, risk) > error / len(orders):
+                break
+            # The first half of the labels says what a step is worth: bad texts caught less good ones lost.
+            worth += joint[stratum, False, False][k] - joint[stratum, True, False][k]
+            if worth > gain:
+                best, gain = k + 1, worth
+        cutoffs |= {(stratum, RULES[r].statistic): RULES[r].grid[k] for r, k in order[:best]}
     return cutoffs
 
 

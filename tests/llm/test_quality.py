@@ -44,7 +44,7 @@ def test_cutoffs_reject_few_good_documents(spark):
     for k in range(8000):
         good = k % 4 > 0
         symbols = rng.betavariate(2, 20) if good else rng.betavariate(8, 8)
-        rows.append(("en" if k < 7600 else "de", good, k % 8 > 3, symbols, 0.0, 0.0, 0.1, 5.0))
+        rows.append(("en" if k < 7900 else "de", good, k % 8 > 3, symbols, 0.0, 0.0, 0.1, 5.0))
     schema = ("stratum string, good boolean, holdout boolean, symbol_ratio double, dup_line_ratio double, "
               "repeat_ratio double, upper_ratio double, word_length double")
     cutoffs = certified_cutoffs(spark.createDataFrame(rows, schema), risk=0.05)
@@ -55,6 +55,24 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert sum(good) <= 0.01 * len(good) and sum(bad) > 0.5 * len(bad)
 
 
+def test_rules_share_one_risk(spark):
+    schema = ("stratum string, good boolean, holdout boolean, symbol_ratio double, dup_line_ratio double, "
+              "repeat_ratio double, upper_ratio double, word_length double")
+    # Symbols tell all bad texts; 250 good labels a language are held out.
+    rows = [(lang, k % 3 > 0, k % 2 > 0, 0.01 if k % 3 else 0.9, 0.0, 0.0, 0.1, 5.0) for lang in ("en", "de", "fr", None) for k in range(750)]
+    cutoffs = certified_cutoffs(spark.createDataFrame(rows, schema))
+    assert set(cutoffs) == {(lang, "symbol_ratio") for lang in ("en", "de", "fr", None)}
+    assert all(0.01 < c < 0.9 for c in cutoffs.values())
+    # Each of two rules alone loses 1.5% of the good texts, both together 3%.
+    rows = []
+    for k in range(12000):
+        good, part = k % 3 > 0, k // 6 % 200
+        rows.append(("en", good, k % 2 > 0, 0.9 if (part < 3 if good else part < 100) else 0.0,
+                     0.9 if (3 <= part < 6 if good else part >= 100) else 0.0, 0.0, 0.1, 5.0))
+    frame = spark.createDataFrame(rows, schema)
+    assert len(certified_cutoffs(frame)) == 1 and len(certified_cutoffs(frame, risk=0.04)) == 2
+
+
 def test_filter_keeps_columns_and_matches_verdicts(spark):
     rng = random.Random(8)
     rows = [(k, prose(rng, 60) + (" ###" * 40 if k % 3 == 0 else ""), "en", k) for k in range(1500)]
