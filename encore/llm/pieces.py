@@ -9,7 +9,6 @@ space, every space settles all paths, so words are looked up in a cache of finis
 
 from __future__ import annotations
 
-import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -94,11 +93,11 @@ def viterbi(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
                     at = last
                 if ids:
                     yield ids[::-1]
+                if start == size:
+                    return
                 done, top = settled, max(scores[k] for k in live)
                 scores, through = {k: scores[k] - top for k in live}, {k: k for k in live}
                 back = {k: b for k, b in back.items() if k > done}
-            if start == size:
-                return
         here, origin = scores.pop(start), through[start]
         for end in range(start + 1, min(start + longest, size) + 1):
             piece, score = starts.get(text[start:end], NOTHING)
@@ -113,31 +112,6 @@ def viterbi(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
                 scores[end], back[end], through[end] = here + score, (start, piece), origin
 
 
-def split_word(word: str, vocabulary: Vocabulary) -> list[int]:
-    """Ids of the best segmentation of a short text, as ``viterbi`` finds them, without a window to settle."""
-    get, size = vocabulary.starts.get, len(word)
-    scores, back = [0.0] + [-math.inf] * size, [(0, 0)] * (size + 1)
-    for start in range(size):
-        here = scores[start]
-        for end in range(start + 1, size + 1):
-            piece, score = get(word[start:end], NOTHING)
-            if piece < 0:
-                if end == start + 1:
-                    score = vocabulary.unknown
-                elif piece == -2:
-                    break
-                else:
-                    continue
-            if here + score > scores[end]:
-                scores[end], back[end] = here + score, (start, piece)
-    ids: list[int] = []
-    while size:
-        start, piece = back[size]
-        ids.extend((piece,) if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start].encode())])
-        size = start
-    return ids[::-1]
-
-
 class Encoder:
     """Turns texts into ids and back. A leading space is added before encoding and dropped after."""
 
@@ -146,8 +120,6 @@ class Encoder:
         self._word = lru_cache(CACHED_WORDS)(self._segment)
 
     def _segment(self, text: str) -> bytes:
-        if len(text) <= CACHED_LENGTH:
-            return array("i", split_word(text, self.vocabulary)).tobytes()
         return b"".join(array("i", part).tobytes() for part in viterbi(text, self.vocabulary))
 
     def encode(self, text: str) -> np.ndarray:

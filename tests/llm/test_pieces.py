@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from corpus_rows import ODD_TEXTS, frame, prose
 
+from encore.llm import pieces
 from encore.llm.pieces import Encoder, Vocabulary, decode_ids, encode_texts, load_vocabulary, viterbi, with_beginnings
 
 
@@ -57,6 +58,14 @@ def test_cached_words_equal_one_search(vocabulary):
         assert encoder.encode(text).tolist() == whole
 
 
+def test_each_word_is_searched_once(vocabulary, monkeypatch):
+    searched = []
+    monkeypatch.setattr(pieces, "viterbi", lambda text, known: searched.append(text) or viterbi(text, known))
+    encoder = Encoder(vocabulary)
+    assert encoder.decode(encoder.encode("red fox red hen")) == "red fox red hen"
+    assert searched == ["▁red", "▁fox", "▁hen"]
+
+
 def test_round_trip(spark, vocabulary):
     texts = ODD_TEXTS + ["a▁b ▁ c", "\x00<s> </s> <0x0A>", "😀" * 50, "tab\tend ", prose(random.Random(3), 500)]
     docs = frame(spark, [(k, t, False) for k, t in enumerate(texts)], "doc_id long, text string, exact boolean")
