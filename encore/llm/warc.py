@@ -82,13 +82,15 @@ class _File:
                 "bytes": self.bytes, "sha1": self.digest.hexdigest()}
 
 
-def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 1 << 28,
-                  range_bytes: int = 1 << 26, revisit_bytes: int = 1000) -> DataFrame:
+def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 1 << 25,
+                  range_bytes: int = 1 << 28, revisit_bytes: int = 1000) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to the new ``folder`` and return its manifest.
 
     Of records with equal payloads of at least ``revisit_bytes`` bytes, the one with the largest
     ``page_id`` keeps the payload and the others refer to it. A null html is an empty payload and a null
     url an empty address. Repeated rows become repeated records. An empty table gives an empty manifest.
+    ``range_bytes`` counts before compression; it is several times ``file_bytes``, so that mostly the
+    compressed size decides where files end.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     facts = stored(pages.select("page_id", F.length(payload).cast("long").alias("size"), F.sha1(payload).alias("digest")), "page-digests")

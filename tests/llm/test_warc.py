@@ -33,6 +33,13 @@ def test_round_trip_and_revisits(spark):
         assert row.url == (url or "").replace("\r\n", " ")
 
 
+def test_files_end_by_compressed_size(spark):
+    rng = random.Random(14)
+    pages = spark.createDataFrame([(k, "u", rng.randbytes(500_000).hex(), 0) for k in range(80)], SCHEMA)  # compresses to half
+    first, last = write_archive(pages, scratch_path(spark, "archive")).orderBy("file").collect()
+    assert 1 << 25 <= first.bytes < (1 << 25) + 1_000_000 and last.bytes < first.bytes
+
+
 def test_empty_and_repeated_rows(spark):
     folder = scratch_path(spark, "archive")
     assert read_archive(write_archive(spark.createDataFrame([], SCHEMA), folder), folder).count() == 0
