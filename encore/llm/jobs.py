@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, katz, licenses, pieces, pii, quality, repeats, sharding, simhash, warc
+from encore.llm import (clusters, decontamination, katz, languages, licenses, pieces, pii, quality, repeats, sharding, simhash,
+                        warc)
 from encore.llm.storage import corpus_table, scratch_path
 
 SHARDS = 24
@@ -85,3 +86,21 @@ def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (katz.score(docs, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))
+
+
+def document_languages(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Predict every document's language by models of the languages that four fifths of them name.
+
+    ``model_file`` defaults to the piece model in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trie = languages.piece_trie(pieces.load_vocabulary(model_file))
+    model = languages.learn_languages(docs.where(~held_out), trie)
+    return languages.identify_languages(docs, model, trie).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Divide all embeddings of 64 components into eight clusters."""
+    return clusters.cluster_vectors(corpus_table(spark, folder, "embeddings"))
