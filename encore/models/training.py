@@ -13,23 +13,19 @@ import json
 import os
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.models.symmetric_trees import SymmetricTrees
 from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights,
                                      entity_split, fit_label_vocabularies, fit_scaler)
 from encore.session import materialize
 from encore.sources.files import path_exists
 
 DEFAULT_SEED = 42
-# Boosted-tree settings of the production model: rounds, learning rate and tree depth.
-GBT_ROUNDS = 100
-GBT_LEARNING_RATE = 0.02
-GBT_DEPTH = 6
 
 
 @dataclass
@@ -40,15 +36,14 @@ class FittedState:
     scaler: dict[str, dict]
     vocab: DataFrame
     seed: int
-    model: GBTClassificationModel | None = None
+    model: SymmetricTrees | None = None
     extra: dict = field(default_factory=dict)
 
     def save(self, path: str) -> None:
         self.vocab.write.mode("overwrite").parquet(os.path.join(path, "vocab"))
-        if self.model is not None:
-            self.model.write().overwrite().save(os.path.join(path, "model"))
         meta = {"text_cols": self.text_cols, "feature_cols": self.feature_cols,
-                "scaler": self.scaler, "seed": self.seed, "extra": self.extra}
+                "scaler": self.scaler, "seed": self.seed, "extra": self.extra,
+                "model": self.model and self.model.to_json()}
         spark = self.vocab.sparkSession
         # The metadata is written last, as one small JSON row, and marks the state complete.
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
@@ -62,8 +57,7 @@ class FittedState:
     def load(spark: SparkSession, path: str) -> "FittedState":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).head()[0])
         vocab = spark.read.parquet(os.path.join(path, "vocab"))
-        saved = os.path.join(path, "model")
-        model = GBTClassificationModel.load(saved) if path_exists(spark, saved) else None
+        model = SymmetricTrees.from_json(meta["model"]) if meta["model"] else None
         return FittedState(meta["text_cols"], meta["feature_cols"], meta["scaler"], vocab,
                            meta["seed"], model, meta.get("extra", {}))
 
@@ -142,22 +136,9 @@ def with_class_weights(train_rows: DataFrame) -> DataFrame:
     return train_rows.withColumn("weight", expr)
 
 
-def boosted_trees(seed: int = DEFAULT_SEED, rounds: int = GBT_ROUNDS, rate: float = GBT_LEARNING_RATE,
-                  depth: int = GBT_DEPTH) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
-                         stepSize=rate, maxDepth=depth, seed=seed, lossType="logistic")
-
-
 def positive_probability(model, rows: DataFrame, out_col: str = "predicted") -> DataFrame:
     """Rows with the model's probability of label 1 as ``out_col``."""
     scored = model.transform(rows)
     return scored.withColumn(out_col, vector_to_array("probability")[1]).drop(
         "features", "rawPrediction", "probability", "prediction")
 
-
-def loss_curve(model: GBTClassificationModel, weighted_train: DataFrame) -> list[float]:
-    """Class-weighted mean log loss on the train rows after each round.
-
-    Spark reports the logistic deviance, twice the log loss, so the values are halved.
-    """
-    return [v / 2.0 for v in model.evaluateEachIteration(weighted_train)]

@@ -30,6 +30,17 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
     return pos, neg, float(row["hits"]) / (pos * neg)
 
 
+def roc_auc_by(scored: DataFrame, group_col: str, label_col: str = "label", score_col: str = "score") -> dict[object, float | None]:
+    """Exact ROC AUC of each group, all groups in one pass; for a handful of groups, such as models."""
+    per_score = (scored.select(group_col, F.col(score_col).cast("double").alias("score"), F.col(label_col).alias("label"))
+                 .groupBy(group_col, "score").agg(F.count(F.when(F.col("label") == 1, 1)).alias("pos"),
+                                                  F.count(F.when(F.col("label") == 0, 1)).alias("neg")))
+    below = F.col("cum_neg") - F.col("neg") / 2
+    rows = (running_total(per_score, ["score"], ["neg"], group_col).groupBy(group_col)
+            .agg(F.try_divide(F.sum(F.col("pos") * below), F.sum("pos") * F.sum("neg")).alias("auc")).collect())
+    return {r[group_col]: r["auc"] for r in rows}
+
+
 def log_loss(scored: DataFrame, label_col: str = "label", prob_col: str = "probability",
              weight_col: str | None = None, eps: float = 1e-15) -> float | None:
     """(Weighted) mean binary log loss, natural log, probabilities clipped to [eps, 1 - eps]."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.columns import haversine_km, ratio, season_year
-from encore.models.training import DEFAULT_SEED, model_inputs, positive_probability
+from encore.models.training import DEFAULT_SEED
 from encore.operators.order_stats import running_total, running_total_with_totals
 from encore.plans.features import feature_table, with_postal_geography
 from encore.plans.modelling import fit_validated_model
@@ -86,7 +86,7 @@ def concert_invitations(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_gains(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Future subscribers reached by contacting the best-scored tenths of the hold-out accounts."""
     matrix, state = fit_validated_model(spark, base_dir, seed)
-    scored = positive_probability(state.model, model_inputs(matrix.where("side = 'holdout'"), state))
+    scored = state.model.predict(matrix.where("side = 'holdout'"))
     ranked = running_total(scored.select((-F.col("predicted")).alias("order"), "account_id", "label", F.lit(1).cast("long").alias("rank")),
                            ["order", "account_id"], ["rank"])
     n = ranked.count()

@@ -14,9 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.models.training import (DEFAULT_SEED, FittedState, boosted_trees, encode_and_scale,
-                                    loss_curve, model_inputs, null_counts, positive_probability,
-                                    prepare_matrix, with_class_weights)
+from encore.models.symmetric_trees import fit_trees
+from encore.models.training import DEFAULT_SEED, FittedState, encode_and_scale, null_counts, prepare_matrix, with_class_weights
 from encore.operators.encode import (apply_label_codes, balanced_class_weights, entity_split,
                                      fit_label_vocabularies, fit_scaler)
 from encore.operators.metrics import constant_rate_log_loss, roc_auc as exact_roc_auc
@@ -145,16 +144,12 @@ def fit_validated_model(spark: SparkSession, base_dir: str, seed: int = DEFAULT_
         if state.model is not None:
             return spark.read.parquet(os.path.join(path, "rows")), state
     matrix, state = training_matrix_with_state(spark, base_dir, seed)
-    train = with_class_weights(model_inputs(matrix.where(F.col("side") == "train"), state)).persist()
-    model = boosted_trees(seed).fit(train)
-    state.model = model
-    state.extra["loss_curve"] = loss_curve(model, train)
-    holdout = positive_probability(model, model_inputs(matrix.where(F.col("side") == "holdout"), state))
+    state.model = fit_trees(with_class_weights(matrix.where(F.col("side") == "train")), state.feature_cols)[0]
+    holdout = state.model.predict(matrix.where(F.col("side") == "holdout"))
     pos, neg, auc = exact_roc_auc(holdout, score_col="predicted")
     counts = {r["side"]: r["n"] for r in matrix.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     state.extra.update({"n_train": counts.get("train", 0), "n_holdout": counts.get("holdout", 0),
                         "holdout_positives": pos, "auc": auc})
-    train.unpersist()
     matrix.write.mode("overwrite").parquet(os.path.join(path, "rows"))
     state.save(path)
     return matrix, state
@@ -171,16 +166,14 @@ def train_and_validate(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
 def training_loss_curve(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Class-weighted training log loss after each boosting round."""
     _, state = fit_validated_model(spark, base_dir, seed)
-    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(state.extra["loss_curve"])],
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(state.model.losses)],
                                  "round int, train_log_loss double")
 
 
 def feature_importance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Importance of each feature in the validated boosted-tree model, ranked."""
     _, state = fit_validated_model(spark, base_dir, seed)
-    imp = state.model.featureImportances.toArray()
-    total = float(sum(imp)) or 1.0
-    rows = sorted(((c, float(v) / total) for c, v in zip(state.feature_cols, imp)), key=lambda r: (-r[1], r[0]))
+    rows = sorted(state.model.importance().items(), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(c, v, i + 1) for i, (c, v) in enumerate(rows)],
                                  "feature string, importance double, rank int")
 
@@ -191,7 +184,7 @@ def score_accounts(spark: SparkSession, base_dir: str, state: FittedState, out_p
     features = feature_table(spark, base_dir)
     ids = read_table(spark, base_dir, "test_accounts").select(F.col("id").alias("account_id")).distinct()
     rows = features.join(ids, "account_id", "inner")
-    scored = positive_probability(state.model, model_inputs(encode_and_scale(rows, state), state))
+    scored = state.model.predict(encode_and_scale(rows, state))
     out = scored.select(F.col("account_id").alias("ID"), F.col("predicted").alias("Predicted"))
     out.write.mode("overwrite").option("header", True).csv(out_path)
     written = spark.read.schema("ID string, Predicted double").option("header", True).csv(out_path)
@@ -214,8 +207,6 @@ def refit_all_labelled(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
         state = FittedState.load(spark, path)
     else:
         matrix, state = training_matrix_with_state(spark, base_dir, seed, holdout_fraction=None)
-        train = with_class_weights(model_inputs(matrix, state)).persist()
-        state.model = boosted_trees(seed).fit(train)
-        train.unpersist()
+        state.model = fit_trees(with_class_weights(matrix), state.feature_cols)[0]
         state.save(path)
     return score_accounts(spark, base_dir, state, out_path or os.path.join(path, "predictions"))

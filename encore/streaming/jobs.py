@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.columns import season_prefix, season_year
-from encore.models.training import DEFAULT_SEED, FittedState, encode_and_scale, model_inputs, positive_probability
+from encore.models.training import DEFAULT_SEED, FittedState, encode_and_scale
 from encore.plans.features import FEATURE_COLUMNS, build_feature_table
 from encore.plans.quality import with_outcome
 from encore.session import materialize, output_root
@@ -188,7 +188,7 @@ def run_scoring(stream: DataFrame, features: DataFrame, state: FittedState, out_
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = features.join(df.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-        out = positive_probability(state.model, model_inputs(encode_and_scale(rows, state), state)).select(F.col("account_id").alias("ID"),
+        out = state.model.predict(encode_and_scale(rows, state)).select(F.col("account_id").alias("ID"),
                                                        F.col("predicted").alias("Predicted"))
         out.write.mode("overwrite").option("header", True).csv(os.path.join(predictions, f"{BATCH_COL}={batch_id}"))
 

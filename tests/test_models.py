@@ -64,8 +64,7 @@ def test_scores_reload_and_ids(spark, fitted, tmp_path):
 
 def test_beats_shuffled_labels(spark, fitted):
     base, matrix, state = fitted
-    from encore.models.training import model_inputs, positive_probability
-    holdout = positive_probability(state.model, model_inputs(matrix.where("side = 'holdout'"), state))
+    holdout = state.model.predict(matrix.where("side = 'holdout'"))
     real = roc_auc(holdout, score_col="predicted")[2]
     shuffled = holdout.withColumn("label", F.when(F.rand(1) < 0.07, 1).otherwise(0))
     assert real > roc_auc(shuffled, score_col="predicted")[2] + 0.1
