@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from encore.models.training import FittedState
 from encore.operators.metrics import roc_auc
-from encore.plans import audience, experiments, modelling
+from encore.models.symmetric_trees import TreeSettings
+from encore.plans import audience, experiments, modelling, oversampling
 from encore.sources.tables import read_tables
 
 
@@ -89,3 +90,14 @@ def test_campaign_gains_add_up(spark, fitted):
     assert sum(r.positives for r in rows) == state.extra["holdout_positives"]
     captured = [r.captured for r in rows]
     assert captured == sorted(captured) and captured[-1] == 1 and rows[0].lift >= 2
+
+
+def test_ablation_and_synthetic_rows(spark, fitted):
+    base, _, state = fitted
+    rows = {r.feature: r for r in experiments.feature_ablation(spark, base, rounds=4).collect()}
+    assert set(rows) == set(state.feature_cols) and len({r.auc_all for r in rows.values()}) == 1
+    assert all(r.delta == pytest.approx(r.auc_without - r.auc_all) for r in rows.values())
+    assert min(r.delta for r in rows.values()) < 0 < rows["zip"].auc_all - 0.75
+    plain, smote = sorted(oversampling.smote_trained_model(spark, base, settings=TreeSettings(8)).collect())
+    assert (plain.model, plain.auc, plain.n_holdout) == ("class_weighted", state.extra["auc"], smote.n_holdout)
+    assert smote.n_train == 2 * smote.train_positives == 2 * (plain.n_train - plain.train_positives) and smote.auc >= 0.7

@@ -9,6 +9,7 @@ from encore.plans import quality as q
 from encore.plans import quality_sql as qs
 from encore.plans import reports as r
 from encore.plans import reports_sql as rs
+from encore.plans import seasons, seasons_sql
 from encore.plans import steps as st
 from frames import assert_same_rows, duck_connection, duck_rows
 
@@ -50,6 +51,7 @@ CASES = {
                                        rs.MARKETING_SOURCE_MEAN_ENCODING_SQL),
     "ticket_location_shares": (st.ticket_location_shares, rs.TICKET_LOCATION_SHARES_SQL),
     "ticket_concert_matches": (st.ticket_concert_matches, rs.TICKET_CONCERT_MATCHES_SQL),
+    "account_season_panel": (seasons.account_season_panel, seasons_sql.ACCOUNT_SEASON_PANEL_SQL),
     "load_upcoming_concerts": (st.load_upcoming_concerts, rs.LOAD_UPCOMING_CONCERTS_SQL),
 }
 
