@@ -16,6 +16,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -82,6 +84,16 @@ class _File:
                 "bytes": self.bytes, "sha1": self.digest.hexdigest()}
 
 
+def range_number(key: F.Column, cuts: list[int]) -> F.Column:
+    """How many of the sorted ``cuts`` lie below ``key``: a lookup, as there can be many thousands of them."""
+    borders = np.array(cuts, dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, keys.to_numpy()).astype(np.int32))
+    return number(key)
+
+
 def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 1 << 25,
                   range_bytes: int = 1 << 28, revisit_bytes: int = 1000) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to the new ``folder`` and return its manifest.
@@ -102,13 +114,13 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     spread = max(0, 62 - (high - low).bit_length()) if total else 0
     key = F.shiftleft(F.col("page_id") - F.lit(low or 0), spread)
     cuts = minimax_cuts(facts.select(key.alias("key"), (F.col("size") + 500).alias("size")), -(-total // range_bytes)) if total else []
-    part = sum(((key > cut).cast("int") for cut in cuts[:-1]), F.lit(0)).alias("part")
+    part = range_number(key, cuts[:-1]).alias("part")
 
     # A revisit's note sorts directly before its page, so the pages themselves are shuffled only once.
     rows = (pages.select(part, "page_id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"),
                          F.col("url").cast("string").alias("url"), payload.alias("payload"))
             .union(revisits.select(part, "page_id", "digest", "refers_to", F.lit(None), F.lit(None)))
-            .repartition("part").sortWithinPartitions("part", "page_id", F.col("digest").isNull(), "url", "payload"))
+            .repartitionById(max(1, len(cuts)), "part").sortWithinPartitions("part", "page_id", F.col("digest").isNull(), "url", "payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, current, number, notes = None, None, 0, {}
@@ -182,4 +194,6 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = True) -> Dat
                         rows, size = [], 0
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    # A number keeps Spark from merging the few bytes of file names into one partition.
+    tasks = min(manifest.count(), 8 * manifest.sparkSession.sparkContext.defaultParallelism)
+    return manifest.select("file").repartition(max(1, tasks), "file").mapInArrow(read, RECORDS)

@@ -1,9 +1,10 @@
 import random
 import re
 
+import pytest
 from corpus_rows import ODD_TEXTS, frame, prose
 
-from encore.llm.licenses import NOTICES, PHRASES, allowed_edits, near_notices, scan_licenses
+from encore.llm.licenses import NOTICES, PHRASES, allowed_edits, near_notices, scan_licenses, scan_text
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -37,15 +38,30 @@ def test_base_phrases_match_brute_force(spark):
 
 def test_notices_with_errors_are_found():
     rng = random.Random(7)
+    loose = {n: label for n, label in NOTICES.items() if "[" not in n}
     for trial in range(200):
-        notice, label = rng.choice(sorted(NOTICES.items()))
+        notice, label = rng.choice(sorted(loose.items()))
         letters = list(notice)
         for _ in range(rng.randint(0, allowed_edits(notice) + 3)):
             k = rng.randrange(len(letters))
             letters[k:k + rng.randint(0, 1)] = rng.choice(["", "q", " "])
         text = f" {prose(rng, 8)} {''.join(letters)} {prose(rng, 8)} "
-        expected = {x for n, x in NOTICES.items() if least_edits(n, text) <= allowed_edits(n)}
-        assert {f[0] for f in near_notices(text.encode())} == expected
+        expected = {x for n, x in loose.items() if least_edits(n, text) <= allowed_edits(n)}
+        assert {f[0] for f in near_notices(text.encode(), loose)} == expected
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Licensed under CC BY-SA 4.0", "cc-by-sa"), ("Licensed under CC-BY-ND 4.0", "cc-by-nd"), ("Licensd under CC BY-NC 4.0", "cc-by-nc"),
+    ("licensed under CC BY-NC-SA", "cc-by-nc-sa"), ("Licensed undr CC BY 4.0", "cc-by"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial license", "cc-by-nc"),
+    ("Creative Comons Attribution-ShareAlike 3.0", "cc-by-sa"), ("Creative Commons Atribution 4.0", "cc-by"),
+    ("the GNU Lesser General Public Licence", "lgpl"), ("the GNU Affero General Public License", "agpl"), ("licensed under CD BY SA", "")])
+def test_sister_licences_are_told_apart(text, label):
+    assert {span["label"] for span in scan_text(text)[7]} == ({label} if label else set())
+
+
+def test_own_notices():
+    assert scan_text("Free for [all] to use, always", {"free for all to use": "open"})[5] == "open"
 
 
 def test_spans_and_empty_table(spark):

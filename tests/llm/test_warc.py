@@ -1,8 +1,11 @@
 import hashlib
+import os
 import random
 
+from pyspark.sql import functions as F
+
 from encore.llm.storage import scratch_path
-from encore.llm.warc import read_archive, write_archive
+from encore.llm.warc import range_number, read_archive, write_archive
 
 SCHEMA = "page_id long, url string, html string, part int"
 
@@ -46,3 +49,33 @@ def test_empty_and_repeated_rows(spark):
     folder = scratch_path(spark, "archive")
     twice = spark.createDataFrame([(1, "u", "y" * 2000, 0)] * 2, SCHEMA)
     assert [r.record_type for r in read_archive(write_archive(twice, folder), folder).collect()] == ["response"] * 2
+
+
+def test_thousands_of_ranges(spark):
+    cuts = list(range(0, 50_000, 10))
+    rows = spark.range(-5, 50_000, 7).select("id", range_number(F.col("id"), cuts).alias("part")).collect()
+    assert all(r.part == sum(1 for _ in range(0, max(0, min(r.id, 50_000)), 10)) for r in rows)
+
+
+def test_several_tasks_read_the_archive(spark):
+    pages = spark.createDataFrame([(k, "u", "z" * 3000 + str(k), 0) for k in range(200)], SCHEMA)
+    folder = scratch_path(spark, "archive")
+    manifest = write_archive(pages, folder, file_bytes=500)
+    assert manifest.count() > 10
+    tasks = read_archive(manifest, folder, payloads=False).groupBy(F.spark_partition_id()).count().count()
+    assert tasks > 4
+
+
+def test_a_task_that_runs_again_leaves_the_same_files(spark):
+    """What an attempt that died halfway left behind is never read."""
+    pages = spark.createDataFrame([(k, "u", "w" * 2000 + str(k), 0) for k in range(60)], SCHEMA)
+    whole, folder = scratch_path(spark, "archive"), scratch_path(spark, "archive")
+    want = sorted(map(tuple, write_archive(pages, whole, file_bytes=500).collect()))
+    os.makedirs(folder.removeprefix("file:"))
+    first = want[0][0]
+    for name in (first, f"_{first}.17"):  # a finished file and a half-written one of the lost attempt
+        with open(f"{folder.removeprefix('file:')}/{name}", "wb") as out:
+            out.write(b"half a record")
+    manifest = write_archive(pages, folder, file_bytes=500)
+    assert sorted(map(tuple, manifest.collect())) == want
+    assert read_archive(manifest, folder).select("page_id").distinct().count() == 60
