@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -91,6 +92,27 @@ class SymmetricTrees:
             return pd.Series(1 / (1 + np.exp(-self.margins(self.codes(part)))))
         return rows.withColumn(out_col, probability(F.struct(*self.features)))
 
+    def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` columns, ``feature``, ``contribution``, ``base`` and ``predicted`` per row and feature.
+
+        Contributions are Shapley values of the log-odds: what a feature adds when it becomes known, averaged
+        over all orders. Unknown features follow the shares of the train weight. With ``base``, the value
+        when nothing is known, they add up to the log-odds.
+        """
+        base, tables = reasons(self)
+
+        @pandas_udf("array<double>")
+        def contributions(part: pd.DataFrame) -> pd.Series:
+            codes, sides = self.codes(part), {}
+            total = np.zeros((len(part), len(self.features)))
+            for tree, table in zip(self.splits, tables):
+                total += table[leaf_numbers(codes, map(tuple, tree), sides)]
+            return pd.Series(list(total))
+        scored = self.predict(rows, "predicted").withColumn("_reasons", contributions(F.struct(*self.features)))
+        return (scored.select(*keep, "predicted", F.posexplode("_reasons").alias("_feature", "contribution"))
+                .select(*keep, F.element_at(F.lit(self.features), F.col("_feature") + 1).alias("feature"), "contribution",
+                        F.lit(base).alias("base"), "predicted"))
+
     def importance(self) -> dict[str, float]:
         """Each feature's share of what all splits gained."""
         total = sum(self.gains) or 1.0
@@ -117,6 +139,38 @@ def predict_all(models: Sequence[SymmetricTrees], rows: DataFrame, keep: Sequenc
             .select(*keep, F.posexplode("_all").alias("model", "predicted")))
 
 
+def reasons(model: SymmetricTrees) -> tuple[float, list[np.ndarray]]:
+    """Log-odds when no feature is known and, per tree, the Shapley values of all features for a row in each leaf.
+
+    A row's leaf tells its side at every split, so all rows of a leaf have the same values.
+    """
+    base, tables = 0.0, []
+    for tree, values, shares in zip(model.splits, model.values, model.shares):
+        used, depth = sorted({f for f, _ in tree}), len(tree)
+        known = np.arange(1 << len(used))  # sets of features, one bit each
+        leaf = np.arange(1 << depth)
+        # [set, row's leaf, node]: from the leaves up, each node takes one branch or the mean of both.
+        worth, weight = np.broadcast_to(np.array(values), (len(known), len(leaf), len(leaf))), np.array(shares)
+        for level in reversed(range(depth)):
+            pair = weight.reshape(-1, 2)
+            weight = pair.sum(axis=1)
+            right = np.divide(pair[:, 1], weight, out=np.full(len(pair), 0.5), where=weight > 0)
+            follows = (known >> used.index(tree[level][0]) & 1)[:, None, None]
+            side = (leaf >> depth - 1 - level & 1)[None, :, None]
+            to_right = np.where(follows, side, right)
+            worth = worth[..., ::2] * (1 - to_right) + worth[..., 1::2] * to_right
+        worth = worth[..., 0]
+        table, n = np.zeros((len(leaf), len(model.features))), len(used)
+        size = np.bitwise_count(known)
+        for k, f in enumerate(used):
+            without = known[known >> k & 1 == 0]
+            chance = np.array([1 / (n * comb(n - 1, int(m))) for m in size[without]])
+            table[:, f] = chance @ (worth[without | 1 << k] - worth[without])
+        base += float(worth[0, 0])
+        tables.append(table)
+    return base, tables
+
+
 def _margins(codes: np.ndarray, splits: Sequence, values: Sequence, sides: dict) -> np.ndarray:
     margin = np.zeros(codes.shape[1])
     for tree, leaf_values in zip(splits, values):

@@ -178,13 +178,16 @@ def feature_importance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
                                  "feature string, importance double, rank int")
 
 
+def accounts_to_score(spark: SparkSession, base_dir: str, state: FittedState) -> DataFrame:
+    """Coded and scaled features of each distinct test id that has an account row."""
+    ids = read_table(spark, base_dir, "test_accounts").select(F.col("id").alias("account_id")).distinct()
+    return encode_and_scale(feature_table(spark, base_dir).join(ids, "account_id", "inner"), state)
+
+
 def score_accounts(spark: SparkSession, base_dir: str, state: FittedState, out_path: str) -> DataFrame:
     """Score each distinct test id that has an account row and write ``ID,Predicted`` CSV files,
     replacing earlier output. The id travels with its features through scoring."""
-    features = feature_table(spark, base_dir)
-    ids = read_table(spark, base_dir, "test_accounts").select(F.col("id").alias("account_id")).distinct()
-    rows = features.join(ids, "account_id", "inner")
-    scored = state.model.predict(encode_and_scale(rows, state))
+    scored = state.model.predict(accounts_to_score(spark, base_dir, state))
     out = scored.select(F.col("account_id").alias("ID"), F.col("predicted").alias("Predicted"))
     out.write.mode("overwrite").option("header", True).csv(out_path)
     written = spark.read.schema("ID string, Predicted double").option("header", True).csv(out_path)
@@ -199,6 +202,13 @@ def score_test_accounts(spark: SparkSession, base_dir: str, seed: int = DEFAULT_
     return score_accounts(spark, base_dir, state, out_path)
 
 
+def score_reasons(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much each feature raised or lowered the score of each test account."""
+    _, state = fit_validated_model(spark, base_dir, seed)
+    rows = accounts_to_score(spark, base_dir, state).withColumnRenamed("account_id", "id")
+    return state.model.explain(rows, ["id"])
+
+
 def refit_all_labelled(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
                        out_path: str | None = None) -> DataFrame:
     """Fit encoders, scaler and model on every labelled account and score the test accounts."""

@@ -46,13 +46,16 @@ def season_histories(subscriptions: DataFrame, tickets: DataFrame, seasons: Sequ
     def total(part: F.Column, name: str) -> F.Column:
         return F.aggregate(part, F.lit(0).cast("long"), lambda n, y: n + y[name])
 
+    def years_ago(k: int) -> F.Column:
+        return F.filter("before", lambda y: y["season_year"] == target - k)
+
     def since(name: str) -> F.Column:
         return target - F.array_max(F.transform(F.filter("before", lambda y: y[name] > 0), lambda y: y["season_year"]))
 
     now = F.exists("years", lambda y: (y["season_year"] == target) & (y["subs"] > 0))
     return rows.select(
         "season_year", "account_id",
-        *[total(F.filter("before", lambda y, k=k: y["season_year"] == target - k), "tiers").alias(f"subs_{k}") for k in RECENT],
+        *[total(years_ago(k), "tiers").alias(f"subs_{k}") for k in RECENT],
         F.size(F.filter("before", lambda y: y["subs"] > 0)).cast("long").alias("seasons_subscribed"), since("subs").alias("years_since_sub"),
         total(F.col("before"), "lines").alias("ticket_lines"), since("lines").alias("years_since_ticket"), now.cast("int").alias("subscribed"))
 

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -91,3 +92,31 @@ def test_ties_go_to_the_first_feature():
     split, left, gain = best_split(sums, [2, 2], (), 1.0)
     assert split == (0, 0) and left.tolist() == [[3.0, 1.0]] and gain == 9.0
     assert best_split(sums, [2, 2], (0,), 1.0)[0] == (1, 0)
+
+
+def test_reasons_match_all_orders_of_three_features(spark):
+    rows = made_up_rows(300, 5)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    model = fit_trees(frame, FEATURES, [TreeSettings(5, rate=0.5, depth=4, penalty=1.0)])[0]
+    codes = model.codes(frame.select(*FEATURES).toPandas())
+
+    def worth(row, known):
+        def below(tree, t, level, node):
+            if level == len(tree):
+                return model.values[t][node], model.shares[t][node]
+            (left, a), (right, b) = (below(tree, t, level + 1, 2 * node + side) for side in (0, 1))
+            f, code = tree[level]
+            chosen = [left, right][int(codes[f, row] > code)] if f in known else (left * a + right * b) / (a + b) if a + b else (left + right) / 2
+            return chosen, a + b
+        return sum(below(tree, t, 0, 0)[0] for t, tree in enumerate(model.splits))
+
+    got = {}
+    for r in model.explain(frame, ["id"]).collect():
+        got.setdefault(r.id, {})[r.feature] = r
+    for row in range(0, 300, 17):
+        for k, f in enumerate(FEATURES):
+            steps = [worth(row, {*order[:order.index(k) + 1]}) - worth(row, {*order[:order.index(k)]}) for order in permutations(range(3))]
+            assert got[row][f].contribution == pytest.approx(sum(steps) / 6, abs=1e-9)
+            assert got[row][f].base == pytest.approx(worth(row, set()))
+        p = got[row]["a"].predicted
+        assert got[row]["a"].base + sum(r.contribution for r in got[row].values()) == pytest.approx(np.log(p / (1 - p)))
