@@ -38,23 +38,36 @@ def fit_label_vocabularies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_label_codes(df: DataFrame, vocab: DataFrame, cols: Sequence[str],
-                      suffix: str = "") -> DataFrame:
+                      suffix: str = "", broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Replace (or, with ``suffix``, add) each column in ``cols`` by its code; values missing from
-    the vocabulary get -1 and null is looked up as 'nan'."""
-    # One small job sizes every column's vocabulary; each lookup is broadcast only within the bound.
+    the vocabulary get -1 and null is looked up as 'nan'.
+
+    A vocabulary of up to ``broadcast_rows`` values is broadcast. Of a larger one only the most frequent
+    values are, and the rest is joined: a value such as 'Unknown', which many rows share, is never a join key.
+    """
+    # One small job sizes every column's vocabulary.
     sizes = {r["column_name"]: r["n"] for r in vocab.where(F.col("column_name").isin(list(cols)))
              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
         lookup = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
+        columns = out.columns
+        out = out.withColumn(f"_k_{c}", F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)))
+        found = [F.col(f"_code_{c}")]
+        if sizes.get(c, 0) > broadcast_rows:
+            frequent = (vocab.where(F.col("column_name") == c).orderBy(F.desc("rows"), "value").limit(broadcast_rows)
+                        .select(F.col("value").alias(f"_fv_{c}"), F.col("code").alias(f"_fcode_{c}")))
+            out = out.join(F.broadcast(frequent), F.col(f"_k_{c}") == F.col(f"_fv_{c}"), "left")
+            # Rows that have their code are spread over other keys; the code they have goes first whatever these match.
+            spread = F.concat(F.lit("\0"), F.xxhash64(*columns).cast("string"))
+            out = out.withColumn(f"_k_{c}", F.when(F.col(f"_fcode_{c}").isNull(), F.col(f"_k_{c}")).otherwise(spread))
+            found.insert(0, F.col(f"_fcode_{c}"))
+        else:
             lookup = F.broadcast(lookup)
-        key = F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT))
-        out = out.withColumn(f"_k_{c}", key)
-        out = out.join(lookup, out[f"_k_{c}"] == F.col(f"_v_{c}"), "left")
-        coded = F.coalesce(F.col(f"_code_{c}"), F.lit(UNSEEN_CODE)).cast("int")
-        out = out.withColumn(c + suffix, coded).drop(f"_k_{c}", f"_v_{c}", f"_code_{c}")
+        out = out.join(lookup, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
+        coded = F.coalesce(*found, F.lit(UNSEEN_CODE)).cast("int")
+        out = out.withColumn(c + suffix, coded).drop(f"_k_{c}", f"_v_{c}", f"_code_{c}", f"_fv_{c}", f"_fcode_{c}")
     return out
 
 

@@ -168,3 +168,12 @@ def test_log_loss(spark):
     n, p, loss = constant_rate_log_loss(spark.createDataFrame([(1,), (0,), (0,), (0,)], "label int"))
     assert (n, p) == (4, 0.25) and loss == pytest.approx(-(math.log(0.25) + 3 * math.log(0.75)) / 4)
     assert constant_rate_log_loss(spark.createDataFrame([(1,)], "label int"))[2] is None
+
+
+def test_label_codes_of_a_vocabulary_too_large_to_broadcast(spark):
+    seen = spark.createDataFrame([("Unknown",)] * 300 + [(f"city {k % 40}",) for k in range(90)] + [(None,)] * 5, "city string")
+    rows = seen.unionByName(spark.createDataFrame([("new",), ("\0",)] * 3, "city string")).withColumn("n", F.monotonically_increasing_id())
+    vocab = fit_label_vocabularies(seen, ["city"])
+    def coded(limit):
+        return sorted(map(tuple, apply_label_codes(rows, vocab, ["city"], "_code", broadcast_rows=limit).select("n", "city_code").collect()))
+    assert coded(10) == coded(1000) and {code for _, code in coded(10)} == {*range(42), -1}
