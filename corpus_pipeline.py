@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination, pieces, pii, quality, simhash
-from encore.llm.storage import corpus_table, stored
+from encore.llm.storage import corpus_table, free_name, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +32,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    found = pii.find_personal_data(docs, spans_col="_spans")
-    masked = found.withColumn("text", pii.redact(F.col("text"), F.col("_spans")))
+    spans = free_name(docs, "spans")
+    found = pii.find_personal_data(docs, spans_col=spans)
+    masked = found.withColumn("text", pii.redact(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

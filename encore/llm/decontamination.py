@@ -12,6 +12,8 @@ An item counts as found where a passage of a text differs from it in at most a f
 * Under Hamming distance, a few sampled places of the embedding serve as a hash key. The walk and the
   sampling are repeated until a match is found with the wanted probability.
 * Every candidate is verified by its exact edit distance.
+
+Items too short for an edit (four words at most) are looked up as they are.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5
+LEAST_WORDS = 5  # items with fewer words allow no edits
 SAMPLED = 3  # places of the embedding in a key
 WALKS, KEYS_PER_WALK = 6, 6
 # Items matched in one pass over the texts; further items take further passes.
@@ -68,13 +70,17 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         split = [(item, words_of(text)) for item, text in items]
-        split = [(item, words) for item, words in split if len(words) >= LEAST_WORDS]
+        split = [(item, words) for item, words in split if words]
         self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.ids = [item for item, _ in split]
         self.items = [np.array([self.numbers[w] for w in words], dtype=np.uint64) for _, words in split]
         # Items of similar length share a window size, that of the shortest of them.
         sizes: dict[int, list[int]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for k in sorted(range(len(split)), key=lambda k: len(self.items[k])):
+            if (n := len(self.items[k])) < LEAST_WORDS:
+                self.short.setdefault(n, {}).setdefault(int(self.run_keys(self.items[k], n)[0]), []).append(k)
+                continue
             size = next((s for s in sizes if len(self.items[k]) <= 1.25 * s), len(self.items[k]))
             sizes.setdefault(size, []).append(k)
         self.classes = []
@@ -124,8 +130,17 @@ class ItemIndex:
         ``doc_of`` numbers each word's text.
         """
         known_words = np.concatenate(([0], np.cumsum(words > 0)))
-        run_keys = {run: self.run_keys(words, run) for _, _, run, *_ in self.classes}
+        run_keys = {run: self.run_keys(words, run) for run in {c[2] for c in self.classes} | set(self.short)}
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        for n, items in self.short.items():
+            hits = np.flatnonzero(np.isin(run_keys[n], np.array(list(items), dtype=np.uint64)))
+            hits = hits[doc_of[hits] == doc_of[hits + n - 1]]
+            # The first place of each key in each text.
+            pairs, first = np.unique(np.stack([doc_of[hits].astype(np.uint64), run_keys[n][hits]]), axis=1, return_index=True)
+            for doc, key, at in zip(*pairs.tolist(), hits[first].tolist()):
+                for k in items[key]:
+                    if np.array_equal(self.items[k], words[at:at + n]):
+                        best[doc, k] = 0, at + n
         for size, longest, run, runs, keys, members in self.classes:
             hits = np.flatnonzero(run_keys[run])
             hits = hits[np.isin(run_keys[run][hits], runs)]
@@ -173,8 +188,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased (A-Z) and split at white space.
     ``edits`` is the least number of word edits, and ``end_word`` the place after the passage's last
-    word. Items of fewer than five words, null items and null texts match nothing. Copies of an
-    item are found under each id. Items are read in blocks of ``ITEMS_PER_PASS``, so that what
+    word. Items of fewer than five words must occur exactly. Items without words and null texts match
+    nothing. Copies of an item are found under each id, and repeated rows of ``docs`` each give their
+    own rows. Empty tables give an empty result, and other columns are ignored. Items are read in blocks of ``ITEMS_PER_PASS``, so that what
     travels with the tasks stays small; each block takes a pass over the texts.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
@@ -208,7 +224,12 @@ def _search(index: ItemIndex):
     return search
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose texts hold no benchmark item."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", least_words: int = LEAST_WORDS,
+                      **options) -> DataFrame:
+    """The rows of ``docs`` whose texts hold no benchmark item of ``least_words`` words or more.
+
+    Shorter ones, such as a one-word answer, also stand in texts that never saw the benchmark.
+    """
+    benchmark = benchmark.where(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))) >= least_words)
     found = find_benchmark_items(docs, benchmark, id_col, **options).select(id_col).distinct()
     return docs.join(found, id_col, "left_anti").select(docs.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.groups import text_slices
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_unique_ids
 
 # Words can't hold white space, so these stand for no word.
 START, END = b"\n", b"\r"
@@ -188,13 +188,15 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
     """One row per row of ``docs``: ``id_col``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     Both scores are log10 probabilities of the whole text with its end, by single words alone and by
-    the model. A null text is an empty one, of one token. Ids must be unique. Other columns are ignored.
+    the model. A null text is an empty one, of one token. Rows that share an id, or have none, are scored
+    one by one. Other columns are ignored.
     """
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
         return pd.Series([len((t or "").encode().split()) + 1 for t in texts], dtype="int64")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts, put_back = with_unique_ids(texts)
     parts = []
     for share in range(PASSES):
         values = (model.words.where(_share("key") == share).select("key", "alone", "value", F.lit(1).alias("known"))
@@ -207,6 +209,7 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
             .agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known")))
     known = F.coalesce("known", F.lit(0))
     missing = (F.col("n_tokens") - known) * F.lit(model.unknown)
-    return (texts.select("id", tokens("text").alias("n_tokens")).join(sums, "id", "left")
-            .select(F.col("id").alias(id_col), "n_tokens", known.alias("n_known"), (F.coalesce("alone", F.lit(0.0)) + missing).alias("base_score"),
-                    (F.coalesce("value", F.lit(0.0)) + missing + F.lit(model.start)).alias("score")))
+    scored = (texts.select("id", tokens("text").alias("n_tokens")).join(sums, "id", "left")
+              .select("id", "n_tokens", known.alias("n_known"), (F.coalesce("alone", F.lit(0.0)) + missing).alias("base_score"),
+                      (F.coalesce("value", F.lit(0.0)) + missing + F.lit(model.start)).alias("score")))
+    return put_back(scored).withColumnRenamed("id", id_col)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.storage import stored
+from encore.llm.storage import free_name, stored
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -173,14 +173,14 @@ def rejects(cutoffs: dict[tuple[str | None, str], float], stratum: Column, count
 def learn_cutoffs(counted: DataFrame, labels: DataFrame, **limits: float) -> dict[tuple[str | None, str], float]:
     """Cutoffs from ``counted`` (``id``, ``stratum``, ``counts``) and ``labels`` (``doc_id``, ``quality``).
 
-    Documents that fail the base rules anyway are left out. Labels that are null are ignored.
+    Documents that fail the base rules anyway are left out. Labels that are null are ignored. However often
+    an id is labelled or occurs, it is one trial, as the exact bound needs; a bad label outweighs good ones.
     """
     values = statistics(F.col("counts"))
     known = labels.where("quality is not null").select(F.col("doc_id").alias("id"), (F.col("quality") > 0).alias("good"))
-    return certified_cutoffs(
-        counted.where(~base_failed(F.col("counts"))).join(known, "id")
-        .select("stratum", "good", (F.pmod(F.xxhash64("id"), F.lit(2)) == 1).alias("holdout"),
-                *[v.alias(n) for n, v in values.items()]), **limits)
+    trials = (counted.where(~base_failed(F.col("counts"))).join(known, "id")
+              .groupBy("id").agg(F.min(F.struct("good", "stratum", *[v.alias(n) for n, v in values.items()])).alias("trial")))
+    return certified_cutoffs(trials.select("trial.*", (F.pmod(F.xxhash64("id"), F.lit(2)) == 1).alias("holdout")), **limits)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -207,6 +207,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     counted = stored(docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
                                  text_counts(text_col).alias("counts")), "quality-counts")
     cutoffs = learn_cutoffs(counted, labels, **limits)
-    counts = F.col("_quality_counts")
-    return (docs.withColumn("_quality_counts", text_counts(text_col))
-            .where(~base_failed(counts) & ~rejects(cutoffs, F.col(stratum_col), counts)).drop("_quality_counts"))
+    name = free_name(docs, "quality_counts")
+    counts = F.col(name)
+    return (docs.withColumn(name, text_counts(text_col))
+            .where(~base_failed(counts) & ~rejects(cutoffs, F.col(stratum_col), counts)).drop(name))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.groups import whole_groups
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_unique_ids
 
 SEED = 16
 BLOCKS = (16, 1)  # strings compared together at each further level
@@ -174,11 +174,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     earlier: in a document with a smaller id, or further ahead in the same one. Strings are judged on
     the texts as given and don't cross documents. ``kept`` holds the remaining bytes, ``n_spans``
     counts the removed runs. A null text is empty, and texts shorter than ``length`` stay whole.
-    Ids must be unique. Other columns are ignored.
+    Rows that share an id count as documents of their own, in the order of their texts. Null ids come
+    first. An empty table gives an empty result, and other columns are ignored.
     """
     if length < 2 * SEED:
         raise ValueError(f"length must be at least {2 * SEED}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts, put_back = with_unique_ids(texts)
 
     def by_document(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy("id").agg(F.collect_list(F.array(*columns)).alias("spans"))
@@ -194,6 +196,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         mixed = texts.join(by_document(level.where(F.col("state") == MIXED), "first", "more", "place"), "id")
         level = stored(_settled(mixed.select("id", "text", "spans").mapInArrow(_rows(divide), ANCHORS)), f"strings-by-{size}")
         repeated = repeated.union(level.where(F.col("state") == REPEATED))
-    return (texts.join(by_document(repeated, "first", "more"), "id", "left").select("id", "text", "spans")
-            .mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-            .withColumnRenamed("id", id_col))
+    cut = (texts.join(by_document(repeated, "first", "more"), "id", "left").select("id", "text", "spans")
+           .mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    return put_back(cut).withColumnRenamed("id", id_col)

@@ -1,11 +1,13 @@
-"""Reading corpus tables and cutting lineage with tables in the shared checkpoint folder."""
+"""Reading corpus tables, telling their rows and columns apart, and cutting lineage with tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 import gc
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.session import checkpoint_dir
 from encore.sources.tables import table_path
@@ -39,3 +41,29 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     gc.collect()
     spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_unique_ids(texts: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``texts`` (``id``, ``text``) with ids that no two rows share, and a function that puts the given ids back.
+
+    Ids that are unique already stay as they are. If any is repeated or null, the rows are numbered in
+    the order of their ids, then texts, and stored, so that a row keeps its number however often it is read.
+    """
+    rows, distinct = texts.agg(F.count("*"), F.count_distinct("id")).first()
+    if rows == distinct:
+        return texts, lambda result: result
+    # Equal rows are in any order, so that many of them don't all go to one task.
+    numbered = stored(texts.orderBy("id", "text", F.rand(1)).select(F.monotonically_increasing_id().alias("row"), "id", "text"), "numbered-texts")
+
+    def put_back(result: DataFrame) -> DataFrame:
+        given = numbered.select(F.col("row").alias("id"), F.col("id").alias("_given"))
+        return result.join(given, "id").select(*[F.col("_given").alias("id") if c == "id" else F.col(c) for c in result.columns])
+    return numbered.select(F.col("row").alias("id"), "text"), put_back

@@ -16,7 +16,7 @@ def least_edits(item, words):
 
 def test_recall_and_distances_against_brute_force(spark):
     rng = random.Random(12)
-    items = [(k, prose(rng, rng.randint(5, 60), 40)) for k in range(30)] + [(90, None), (91, "too short"), (92, "")]
+    items = [(k, prose(rng, rng.randint(5, 60), 40)) for k in range(30)] + [(90, None), (92, "")]
     texts = list(ODD_TEXTS)
     for k in range(300):
         words = rng.choice(items[:30])[1].split()
@@ -41,6 +41,17 @@ def test_recall_and_distances_against_brute_force(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
 
+def test_short_items_are_found_exactly(spark):
+    items = [(1, "red"), (2, "Red fox"), (3, "old red fox ran"), (4, "red  FOX"), (5, "fox old"), (6, "a b c d e")]
+    docs = frame(spark, [(1, "the red fox"), (2, "an old red fox ran"), (2, "an old red fox ran"), (3, "reds foxes"), (4, "fox"), (5, "old red\nfox")])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits, r.end_word) for r in find_benchmark_items(docs, benchmark).collect())
+    twice = [(2, 1, 0, 3), (2, 2, 0, 4), (2, 3, 0, 5), (2, 4, 0, 4)]
+    assert found == sorted([(1, 1, 0, 2), (1, 2, 0, 3), (1, 4, 0, 3), *twice, *twice, (5, 1, 0, 2), (5, 2, 0, 3), (5, 4, 0, 3)])
+    assert without_benchmark(docs, benchmark).count() == 6
+    assert {r.doc_id for r in without_benchmark(docs, benchmark, least_words=1).collect()} == {3, 4}
+
+
 def test_empty_tables(spark):
     docs, none = frame(spark, [(1, "a b c d e f g")]), spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs, none).count() == 0 and without_benchmark(docs, none).count() == 1

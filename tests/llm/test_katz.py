@@ -82,3 +82,11 @@ def test_empty_tables(spark, trained):
     assert score(docs.limit(0), trained[1]).count() == 0
     assert {r.doc_id: (r.n_tokens, r.n_known, r.score) for r in score(docs, train(docs.limit(0))).collect()} == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}
     assert word_hash(b"a") != word_hash(b"b")
+
+
+def test_rows_that_share_an_id_are_scored_one_by_one(spark, trained):
+    texts = ["only pair", "only pair", "word", None]
+    alone = {r.doc_id: r.score for r in score(frame(spark, list(enumerate(texts))), trained[1]).collect()}
+    shared = score(frame(spark, [(5, texts[0]), (5, texts[1]), (None, texts[2]), (5, texts[3])]), trained[1]).collect()
+    assert sorted((r.doc_id or 0, round(r.score, 6)) for r in shared) == sorted(
+        (0 if k == 2 else 5, round(value, 6)) for k, value in alone.items())

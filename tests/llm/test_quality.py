@@ -76,10 +76,17 @@ def test_rules_share_one_risk(spark):
 def test_filter_keeps_columns_and_matches_verdicts(spark):
     rng = random.Random(8)
     rows = [(k, prose(rng, 60) + (" ###" * 40 if k % 3 == 0 else ""), "en", k) for k in range(1500)]
-    docs = frame(spark, rows, "doc_id long, text string, lang string, counts long")
+    docs = frame(spark, rows, "doc_id long, text string, lang string, quality_counts long")
     labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(1500)] + [(1, None)], "doc_id long, quality int")
     kept = {r.doc_id for r in judge_quality(docs, labels, risk=0.2).where("kept").collect()}
     assert kept == {k for k in range(1500) if k % 3}
     good = keep_good(docs, labels, risk=0.2)
     assert good.columns == docs.columns and {r.doc_id for r in good.collect()} == kept
     assert keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_repeated_labels_are_one_trial(spark):
+    rng = random.Random(9)
+    docs = frame(spark, [(k, prose(rng, 60) + (" ###" * 40 if k % 3 == 0 else ""), "en") for k in range(120)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(120)] * 20, "doc_id long, quality int")
+    assert judge_quality(docs, labels).where("kept").count() == 120  # too few labels to certify a cutoff

@@ -49,3 +49,12 @@ def test_removed_bytes_match_brute_force(spark, length, batch):
 
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
+
+
+def test_rows_that_share_an_id_keep_one_copy(spark):
+    rng = random.Random(5)
+    passage, other = prose(rng, 40), prose(rng, 40)
+    rows = remove_repeats(frame(spark, [(7, passage), (7, passage), (None, other), (9, other), (9, None)])).collect()
+    size, second = len(passage.encode()), len(other.encode())
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in rows) == sorted(
+        [(7, size, 0), (7, size, size), (0, second, 0), (9, second, second), (9, 0, 0)])
