@@ -139,9 +139,9 @@ def stream_season_counts(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def run_concert_sales(stream: DataFrame, concerts: DataFrame, out_dir: str) -> KeyedTable:
     """Lines and seats per (listing, buyer) in streaming state; after each batch the touched
-    listings are re-totalled from the pair table and upserted into the per-concert table."""
+    listings are re-totalled from their parts of the pair table and upserted into the per-concert table."""
     spark = concerts.sparkSession
-    pairs = KeyedTable(os.path.join(out_dir, "pairs"), ["listing_no", "account_id"], ["lines", "seats"])
+    pairs = KeyedTable(os.path.join(out_dir, "pairs"), ["listing_no", "account_id"], ["lines", "seats"], divided_by="listing_no")
     sales = KeyedTable(os.path.join(out_dir, "table"), ["listing_no"], ["lines", "seats", "buyers"])
     keys = F.broadcast(concerts.select("listing_no", season_year("season").alias("c_year"),
                                        F.col("location").alias("c_location"), F.col("set_no").alias("c_set_no")))
@@ -153,9 +153,10 @@ def run_concert_sales(stream: DataFrame, concerts: DataFrame, out_dir: str) -> K
 
     def batch(df: DataFrame, batch_id: int) -> None:
         pairs.upsert(df, batch_id)
-        touched = df.select("listing_no").distinct()
-        current = pairs.read(spark, up_to=batch_id).join(touched, "listing_no", "left_semi")
-        totals = current.groupBy("listing_no").agg(F.sum("lines").alias("lines"), F.sum("seats").alias("seats"),
+        touched = pairs.parts_of(spark, batch_id)
+        if not touched:
+            return
+        totals = pairs.read(spark, up_to=batch_id, parts=touched).groupBy("listing_no").agg(F.sum("lines").alias("lines"), F.sum("seats").alias("seats"),
                                                    F.count(F.lit(1)).alias("buyers"))
         sales.upsert(totals, batch_id)
 

@@ -143,3 +143,22 @@ def test_feature_refresh_equals_the_batch_table(spark):
     streamed = {r.account_id: r for r in jobs.stream_account_feature_refresh(spark, base).collect()}
     table = feature_table(spark, base)
     assert streamed == {r.account_id: r for r in table.select(*FEATURE_COLUMNS).collect()}
+
+
+def test_untouched_parts_are_not_read(spark, tmp_path):
+    table = jobs.KeyedTable(str(tmp_path / "table"), ["part_no", "k"], ["v"], divided_by="part_no")
+    for batch in range(12):
+        rows = [(part, k, batch * part + k) for part in ((1, 2, 3) if batch < 2 else (1, 3)) for k in range(4)]
+        table.upsert(spark.createDataFrame(rows, "part_no long, k long, v long"), batch)
+    table.upsert(spark.createDataFrame([], "part_no long, k long, v long"), 12)
+    assert table.parts_of(spark, 11) == [1, 3] and table.parts_of(spark, 12) == []
+    assert sorted(map(tuple, table.read(spark).collect())) == [(p, k, (1 if p == 2 else 11) * p + k) for p in (1, 2, 3) for k in range(4)]
+    # Part 2 is made unreadable for the test: its data are overwritten, its schema at the end is left.
+    for file in tmp_path.glob("**/part=2/*.parquet"):
+        data = file.read_bytes()
+        size = int.from_bytes(data[-8:-4], "little") + 8
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"\xff" * (len(data) - size) + data[-size:])
+    assert table.read(spark, parts=[1, 3]).count() == 8
+    with pytest.raises(Exception, match="part=2"):
+        table.read(spark).collect()
