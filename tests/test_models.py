@@ -101,3 +101,8 @@ def test_ablation_and_synthetic_rows(spark, fitted):
     plain, smote = sorted(oversampling.smote_trained_model(spark, base, settings=TreeSettings(8)).collect())
     assert (plain.model, plain.auc, plain.n_holdout) == ("class_weighted", state.extra["auc"], smote.n_holdout)
     assert smote.n_train == 2 * smote.train_positives == 2 * (plain.n_train - plain.train_positives) and smote.auc >= 0.7
+
+
+def test_neural_classifier_clears_its_bar(spark):
+    row = experiments.neural_classifier(spark, data_dir("sf0.01")).first()
+    assert row.layers == "64,32,32" and 0.76 < row.auc <= 1
