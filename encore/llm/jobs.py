@@ -79,7 +79,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document by a bigram model that was trained on six sevenths of them."""
+    """Score every document by a Katz model of word pairs that was trained on six sevenths of them."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model = katz.train(docs.where(~held_out))

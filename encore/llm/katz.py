@@ -1,94 +1,227 @@
-"""A bigram language model with Katz backoff, counted, stored and applied as tables.
-
-A pair of words that was seen has its Good-Turing discounted relative frequency.
-The probability left over in a context is spread over all other words in proportion to their own
-probability, by a weight that makes each context's probabilities add up to exactly one. Single words
-have add-one smoothed frequencies, with one share for all unknown words.
-
-In logarithms a token's probability is that of the word, plus the weight of its context, plus a
-correction if the pair was seen. A text's score is therefore a sum over its words and seen pairs, so
-texts are scored by one join with the model and one sum. Words and pairs travel as 64-bit hashes, and a
-hash that many documents of a batch share travels once, with the list of those documents. Pairs are by
-far the most of it, so they are counted in packed arrays and looked up in ``PASSES`` passes over the
-texts, each with its own share of the words and contexts; disk then holds one share at a time.
+"""A language model with Katz backoff over runs of words of any order, counted, stored and applied as tables.
+
+A run of words (an n-gram) that was seen has its Good-Turing discounted relative frequency. The
+probability left over in a context is spread over all other words in proportion to what the next
+shorter context gives them, by a weight that makes each context's probabilities add up to exactly one.
+Single words have add-one smoothed frequencies, with one share for all unknown words.
+
+Texts are split into words once and stored in slices of some megabytes, as numbers. A slice asks for
+each of its different runs once, however often it holds them, so a frequent run is no hot key. Runs
+travel as 64-bit hashes in packed arrays, grouped by their first bits; ``PASSES`` passes over the slices
+each take a share of the runs of two or more, which bounds the disk in use. What comes back are counts and weights, from
+which a slice works out the probability of every token, order by order.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.groups import text_slices
-from encore.llm.storage import stored, with_unique_ids
+from encore.llm.storage import discard, stored
 
 # Words can't hold white space, so these stand for no word.
 START, END = b"\n", b"\r"
 PASSES = 4
-PART_BITS = 12  # first bits of a key that say which pairs are added up together
+PART_TOKENS = 19  # a part of the hashes has about two to this power of tokens
 DISCOUNTED = 5  # counts up to this one are discounted
 
+SLICES = "slice long, ids array<long>, lengths binary, words binary, codes binary"
+# Rows without a slice belong to the model: sorted keys with their values. The others ask, or answer in the order of the keys asked.
+PACKED = "slice long, part long, keys binary, value binary, weight binary"
+
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word) or 1
+        self[word] = value = xxhash.xxh64_intdigest(word)
         return value
 
 
-def word_hash(word: bytes) -> int:
-    """Hash of a word as Spark's signed number."""
-    value = xxhash.xxh64_intdigest(word) or 1
-    return value - (1 << 64) if value >> 63 else value
-
-
-def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of each context followed by a word."""
     x = (context * np.uint64(0x9E3779B97F4A7C15) + word) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
-def _tokens(texts: list[str | None], hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, context, word) of every token; each text ends with ``END``."""
-    words = []
-    for text in texts:
-        split = (text or "").encode().lower().split()
-        split.append(END)
-        words.append(np.fromiter(map(hashes.__getitem__, split), dtype=np.uint64, count=len(split)))
-    counts, word = [len(w) for w in words], np.concatenate(words)
-    context = np.concatenate((np.array([hashes[START]], dtype=np.uint64), word[:-1]))[:len(word)]
-    context[np.cumsum([0, *counts[:-1]])[:len(counts)]] = hashes[START]
-    return np.repeat(np.arange(len(counts)), counts), context, word
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each value of a sorted array starts."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of texts: each text's start, words and end as places in the slice's sorted word hashes."""
+    number, hashes = TaskContext.get().partitionId() << 32, _Hashes()
+    for batch in (part for whole in batches for part in text_slices(whole, 1)):
+        texts = []
+        for text in batch.column(1).to_pylist():
+            split = [START, *(text or "").encode().lower().split(), END]
+            texts.append(np.fromiter(map(hashes.__getitem__, split), dtype=np.uint64, count=len(split)))
+        words, codes = np.unique(np.concatenate(texts), return_inverse=True)
+        ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
+        lengths = np.array([len(t) for t in texts])
+        yield pa.RecordBatch.from_arrays([pa.array([number]), ids, *[pa.array([c.tobytes()]) for c in (lengths, words, codes.astype(np.int32))]],
+                                         names=["slice", "ids", "lengths", "words", "codes"])
+        number += 1
+
+
+class _Slice:
+    """The tokens of one slice, and what is known of their runs."""
+
+    def __init__(self, row: dict, answers: pa.Table | None = None):
+        self.number, self.ids = row["slice"], row["ids"]
+        self.lengths = np.frombuffer(row["lengths"], np.int64)
+        self.word = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["codes"], np.int32)]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.place = np.arange(len(self.word)) - np.repeat(self.starts, self.lengths)
+        self.answers = {}
+        if answers is not None:
+            for a in sorted(answers.to_pylist(), key=lambda a: a["part"]):
+                for column in ("value", "weight"):
+                    self.answers.setdefault((a["table"], column), []).append(a[column] or b"")
+
+    def runs(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place of the last word, key, key of the context) of all runs of ``order`` words."""
+        keys = context = self.word
+        for _ in range(order - 1):
+            context = np.concatenate((keys[:1], keys[:-1]))
+            keys = run_keys(context, self.word)
+        at = np.flatnonzero(self.place >= order - 1)
+        return at, keys[at], context[at]
+
+    def answer(self, table: str, column: str = "value") -> np.ndarray:
+        """One value for each different run, in the order of their keys."""
+        return np.frombuffer(b"".join(self.answers.get((table, column), [])), np.float64)
+
+    def log_probabilities(self, order: int, factors: dict[int, dict[int, float]], size: int) -> Iterator[np.ndarray]:
+        """log10 probability of every token by runs of one word, of two, and so on up to ``order``."""
+        _, runs = np.unique(self.word, return_inverse=True)
+        at, result = np.arange(len(self.word)), np.log10((np.abs(self.answer("count1"))[runs] + 1) / size)
+        yield result
+        for k in range(2, order + 1):
+            # The context of a token is the shorter run that ends before it.
+            total, weight = np.zeros(len(self.word) + 1), np.zeros(len(self.word) + 1)
+            total[at + 1], weight[at + 1] = (self.answer(f"context{k - 1}", c)[runs] for c in ("value", "weight"))
+            at, keys, _ = self.runs(k)
+            runs = np.unique(keys, return_inverse=True)[1]
+            n = np.abs(self.answer(f"count{k}"))[runs]
+            seen = n > 0
+            result = result + np.where(self.place >= k - 1, weight[:-1], 0)
+            result[at[seen]] = np.log10(discounted(n[seen], factors[k]) / total[at[seen]])
+            yield result
+
+
+def _divided(number: int | None, keys: np.ndarray, columns: list[np.ndarray | None], bits: int) -> pa.RecordBatch:
+    """Sorted keys and their values, as one row for each value of the keys' first ``bits`` bits."""
+    parts = keys >> np.uint64(64 - bits)
+    starts = _firsts(parts)
+    packed = [[None] * len(starts) if c is None else [x.tobytes() for x in np.split(c, starts[1:])][:len(starts)] for c in (keys, *columns)]
+    return pa.RecordBatch.from_arrays([pa.array([number] * len(starts), pa.int64()), pa.array(parts[starts].view(np.int64)),
+                                       *[pa.array(c, pa.binary()) for c in packed]], names=["slice", "part", "keys", "value", "weight"])
+
+
+def _shares(order: int) -> range:
+    """A slice has far fewer different words than runs of them, so one pass is enough for those."""
+    return range(1 if order == 1 else PASSES)
+
+
+def _ask(order: int, bits: int, share: int) -> Callable:
+    """The different runs of each slice that belong to one share, and how often the slice has them."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            tokens = _Slice(row)
+            _, keys, _ = tokens.runs(order)
+            keys, times = np.unique(keys[(keys >> np.uint64(64 - bits)) % np.uint64(len(_shares(order))) == share], return_counts=True)
+            if order == 1:  # the start of a text is only ever a context
+                times[keys == xxhash.xxh64_intdigest(START)] = 0
+            yield _divided(tokens.number, keys, [times.astype(np.float64), None], bits)
+    return ask
+
+
+def _joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(r[column] for r in rows), kind)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Total of every run in one part, and an answer for each slice, negative where another slice has named the run before."""
+    rows = asked.to_pylist()
+    keys, first, runs = np.unique(_joined(rows, "keys", np.uint64), return_index=True, return_inverse=True)
+    n = np.bincount(runs, weights=_joined(rows, "value", np.float64), minlength=len(keys))
+    answer = -n[runs]
+    answer[first] = n
+    ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
+    part = rows[0]["part"]
+    answers = [(r["slice"], part, None, a.tobytes(), None) for r, a in zip(rows, np.split(answer, ends[:-1]))]
+    return _packed_table([(None, part, keys.tobytes(), n.tobytes(), None), *answers])
+
+
+def _packed_table(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["slice", "part", "keys", "value", "weight"])
+
 
+def _find(group: pa.Table) -> pa.Table:
+    """Answers to all slices that ask about one part: the model's values, or zero for runs it doesn't know."""
+    rows = group.to_pylist()
+    model = [r for r in rows if r["slice"] is None]
+    keys = _joined(model, "keys", np.uint64)
+    order = np.argsort(keys, kind="stable")
+    keys = np.append(keys[order], np.uint64(0))
+    columns = {c: np.append(_joined(model, c, np.float64)[order], 0) for c in ("value", "weight") if not model or model[0][c] is not None}
+    answers = []
+    for r in (r for r in rows if r["slice"] is not None):
+        asked = np.frombuffer(r["keys"], np.uint64)
+        at = np.searchsorted(keys[:-1], asked)
+        at[keys[at] != asked] = len(keys) - 1
+        answers.append((r["slice"], r["part"], None, *[columns[c][at].tobytes() if c in columns else None for c in ("value", "weight")]))
+    return _packed_table(answers)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair counts of each batch, packed into one row for each value of the first ``PART_BITS`` bits of the keys."""
-    hashes = _Hashes()
-    for batch in (part for whole in batches for part in text_slices(whole, 0)):
-        _, context, word = _tokens(batch.column(0).to_pylist(), hashes)
-        keys, place, times = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
-        parts, starts = np.unique(keys >> np.uint64(64 - PART_BITS), return_index=True)
-        packed = [[c.tobytes() for c in np.split(column, starts[1:])] for column in (context[place], word[place], times)]
-        yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), *[pa.array(c, pa.binary()) for c in packed]],
-                                         names=["part", "context", "word", "n"])
 
+def _part_bits(tokens: int) -> int:
+    return max(5, (tokens >> PART_TOKENS).bit_length())
 
-def _add_up(packed: pa.Table) -> pa.Table:
-    context, word, times = (np.frombuffer(b"".join(packed[c].to_pylist()), dtype=np.int64) for c in ("context", "word", "n"))
-    order = np.lexsort((word, context))
-    context, word = context[order], word[order]
-    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
-    return pa.table({"context": context[first], "word": word[first], "n": np.add.reduceat(times[order], first)})
+
+def _count(slices: DataFrame, order: int, bits: int) -> DataFrame:
+    """Counts of all runs of ``order`` words in the slices, with an answer for each slice."""
+    return reduce(DataFrame.union, [
+        stored(slices.mapInArrow(_ask(order, bits, share), PACKED).groupBy("part").applyInArrow(_add_up, PACKED), f"runs-of-{order}")
+        for share in _shares(order)])
+
+
+def _look_up(slices: DataFrame, model: DataFrame, order: int, bits: int) -> DataFrame:
+    """For each slice, the model's values of all its runs of ``order`` words."""
+    def divide(share: int) -> Callable:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for r in (r for batch in batches for r in batch.to_pylist()):
+                keys = np.frombuffer(r["keys"], np.uint64)
+                mine = (keys >> np.uint64(64 - bits)) % np.uint64(len(_shares(order))) == share
+                yield _divided(None, keys[mine], [None if r[c] is None else np.frombuffer(r[c], np.float64)[mine] for c in ("value", "weight")], bits)
+        return rows
+
+    return reduce(DataFrame.union, [
+        stored(slices.mapInArrow(_ask(order, bits, share), PACKED)
+               .select("slice", "part", "keys", F.lit(None).cast("binary").alias("value"), "weight").union(model.mapInArrow(divide(share), PACKED))
+               .groupBy("part").applyInArrow(_find, PACKED), f"answers-{order}")
+        for share in _shares(order)])
+
+
+def _with_answers(slices: DataFrame, answers: dict[str, DataFrame], work: Callable[[_Slice], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to every slice together with the answers to it."""
+    known = reduce(DataFrame.union, [rows.where("slice IS NOT NULL").select("slice", "part", F.lit(name).alias("table"), "value", "weight")
+                                     for name, rows in answers.items()])
+    return slices.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(
+        lambda texts, found: work(_Slice(texts.to_pylist()[0], found)), schema)
 
 
 def good_turing(numbers: dict[int, int]) -> dict[int, float]:
-    """Factor for each count up to ``DISCOUNTED``, from how many pairs have each count.
+    """Factor for each count up to ``DISCOUNTED``, from how many runs have each count.
 
     Where a small corpus gives factors outside 0 to 1, half an occurrence is taken off each count.
     """
@@ -102,86 +235,80 @@ def good_turing(numbers: dict[int, int]) -> dict[int, float]:
     return factors
 
 
+def discounted(n: np.ndarray, factors: dict[int, float]) -> np.ndarray:
+    by_count = np.array([1.0, *[factors[r] for r in range(1, DISCOUNTED + 1)], 1.0])
+    return n * by_count[np.minimum(n, DISCOUNTED + 1).astype(np.int64)]
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many runs have each count, with all counts above the discounted ones and the next together, and their sum."""
+    for r in (r for batch in batches for r in batch.to_pylist()):
+        n = np.frombuffer(r["value"], np.float64)
+        found = np.bincount(np.minimum(n, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found),
+                                          pa.array(np.where(np.arange(len(found)) == 0, int(n.sum()), 0))], names=["n", "runs", "tokens"])
+
+
 class KatzModel(NamedTuple):
-    """``words``: (key, n, alone, value); ``pairs``: (context, word, value). Values are log10.
+    """``counts`` of runs of one word, two, and so on; ``contexts`` has the total and the backoff weight of those that words follow.
 
-    ``alone`` is a word's own probability; ``value`` adds the weight it has as a context, or for a pair
-    corrects the sum of both. Only the counts of pairs are stored; their values are worked out when read.
+    Both are tables of packed, sorted keys. ``factors`` are the Good-Turing factors of each order from two.
     """
 
-    words: DataFrame
-    pairs: DataFrame
+    counts: list[DataFrame]
+    contexts: list[DataFrame]
+    factors: dict[int, dict[int, float]]
     tokens: int
-    unknown: float
-    start: float
-
-
-def train(texts: DataFrame, text_col: str = "text") -> KatzModel:
-    """Fit the model to all of ``texts``. A null text is an empty one."""
-    counts = stored(texts.select(F.col(text_col).alias("text")).mapInArrow(_count, "part long, context binary, word binary, n binary")
-                    .groupBy("part").applyInArrow(_add_up, "context long, word long, n long"), "pair-counts")
-    # Every word has a context, so its pairs add up to its own count.
-    single = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, vocabulary, texts_read = single.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == word_hash(END), F.col("n"))), F.lit(0))).first()
-    factors = good_turing(dict(map(tuple, counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
-
-    size = tokens + vocabulary + 1
-    single = single.withColumn("p", (F.col("n") + 1) / F.lit(float(size)))
-
-    factor = F.lit(1.0)
-    for r, value in factors.items():
-        factor = F.when(F.col("n") == r, F.lit(value)).otherwise(factor)
-    pairs = counts.join(single.select("word", "p").hint("shuffle_hash"), "word").withColumn("mass", factor * F.col("n"))
-    # A text's start is a context too, as often as there are texts.
-    totals = single.select(F.col("word").alias("context"), F.col("n").alias("total")).union(
-        texts.sparkSession.createDataFrame([(word_hash(START), texts_read)], "context long, total long"))
-    weights = pairs.groupBy("context").agg(F.sum("mass").alias("mass"), F.sum("p").alias("p")).join(totals, "context")
-    # If pairs with undiscounted counts are all that a context has, one more occurrence makes room for others.
-    total = F.when(F.col("mass") > F.col("total") - 1e-6, F.col("total") + 1).otherwise(F.col("total")).cast("double")
-    weights = stored(weights.select("context", total.alias("total"), F.log10((1 - F.col("mass") / total) / (1 - F.col("p"))).alias("weight")), "backoff")
-
-    start = weights.where(F.col("context") == word_hash(START)).first()
-    words = stored(single.join(weights.withColumnRenamed("context", "word"), "word", "left").select(
-        F.col("word").alias("key"), "n", F.log10("p").alias("alone"), (F.log10("p") + F.coalesce("weight", F.lit(0.0))).alias("value")), "words")
-    pairs = pairs.join(weights.hint("shuffle_hash"), "context").select(
-        "context", "word", (F.log10(F.col("mass") / F.col("total")) - F.log10("p") - F.col("weight")).alias("value"))
-    return KatzModel(words, pairs, tokens, -math.log10(size), start["weight"] if start else 0.0)
-
-
-def _pair_key():
-    @F.pandas_udf("long")
-    def key(context: pd.Series, word: pd.Series) -> pd.Series:
-        return pd.Series(pair_keys(context.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64)).view(np.int64))
-    return key("context", "word")
-
-
-def _share(word: str):
-    """Which pass looks up a word, or the pairs it is the context of."""
-    return F.pmod(F.col(word), F.lit(PASSES))
-
-
-def _requests(share: int):
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
-        for batch in (part for whole in batches for part in text_slices(whole, 1)):
-            ids = np.asarray(batch.column(0))
-            # Documents are named by the low 31 bits of their ids beside the common high ones.
-            for high in np.unique(ids >> 31):
-                part = np.flatnonzero(ids >> 31 == high)
-                row, context, word = _tokens(batch.column(1).take(pa.array(part)).to_pylist(), hashes)
-                words, pairs = (np.flatnonzero(x.view(np.int64) % PASSES == share) for x in (word, context))
-                keys = np.concatenate((word[words], pair_keys(context[pairs], word[pairs])))
-                if not len(keys):
-                    continue
-                order = np.argsort(keys, kind="stable")
-                keys, row = keys[order], np.concatenate((row[words], row[pairs]))[order]
-                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-                docs = (ids[part] & 0x7FFFFFFF).astype(np.int32)[row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first].view(np.int64)), pa.array(np.full(len(first), high)),
-                     pa.ListArray.from_arrays(np.append(first, len(keys)).astype(np.int32), docs)], names=["key", "high", "docs"])
-    return ask
+    size: int
+
+
+def train(texts: DataFrame, text_col: str = "text", order: int = 2) -> KatzModel:
+    """Fit a model of runs of up to ``order`` words to all of ``texts``. A null text is an empty one."""
+    slices = stored(texts.select(F.lit(0).cast("long"), F.col(text_col)).mapInArrow(_encode, SLICES), "training-texts")
+    bits = _part_bits(slices.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4)
+    model, answers, factors, tokens, size = {}, {}, {}, 0, 1
+    for k in range(1, order + 1):
+        answers[f"count{k}"] = counted = _count(slices, k, bits)
+        model[f"count{k}"] = counted.where("slice IS NULL")
+        found = model[f"count{k}"].mapInArrow(_numbers, "n long, runs long, tokens long").groupBy("n").agg(F.sum("runs"), F.sum("tokens")).collect()
+        numbers = {n: runs for n, runs, _ in found}
+        if k == 1:
+            tokens = sum(n for *_, n in found)
+            size = tokens + sum(runs for n, runs in numbers.items() if n) + 1
+            continue
+        factors[k] = good_turing(numbers)
+        model[f"context{k - 1}"] = _contexts(slices, answers, k, factors, size, bits)
+        if k < order:
+            answers[f"context{k - 1}"] = _look_up(slices, model[f"context{k - 1}"], k - 1, bits)
+    discard(slices)
+    return KatzModel([model[f"count{k}"] for k in range(1, order + 1)], [model[f"context{k}"] for k in range(1, order)], factors, tokens, size)
+
+
+def _contexts(slices: DataFrame, answers: dict[str, DataFrame], order: int, factors: dict, size: int, bits: int) -> DataFrame:
+    """Total and backoff weight of every context of ``order - 1`` words."""
+    def sums(tokens: _Slice) -> pa.Table:
+        *_, shorter = tokens.log_probabilities(order - 1, factors, size)
+        at, keys, context = tokens.runs(order)
+        first, n = np.unique(keys, return_index=True)[1], tokens.answer(f"count{order}")
+        first, n = first[n > 0], n[n > 0]  # each run counts in one slice only
+        by_context = np.argsort(context[first], kind="stable")
+        first, n = first[by_context], n[by_context]
+        starts = _firsts(context[first])
+        values = [np.add.reduceat(v, starts) if len(starts) else v for v in (n, discounted(n, factors[order]), 10 ** shorter[at[first]])]
+        return pa.table([context[first][starts].view(np.int64), *values], names=["key", "total", "mass", "p"])
+
+    def pack(rows: pa.Table) -> pa.Table:
+        keys = rows["key"].to_numpy().view(np.uint64)
+        ranks = np.argsort(keys)
+        return _packed_table([(None, rows["part"][0].as_py(), *[c[ranks].tobytes() for c in (keys, rows["total"].to_numpy(), rows["weight"].to_numpy())])])
+
+    added = _with_answers(slices, answers, sums, "key long, total double, mass double, p double").groupBy("key").agg(
+        *[F.sum(c).alias(c) for c in ("total", "mass", "p")])
+    # If runs with undiscounted counts are all that a context has, one more occurrence makes room for others.
+    added = added.withColumn("total", F.when(F.col("mass") > F.col("total") - 1e-6, F.col("total") + 1).otherwise(F.col("total")))
+    weight = F.log10((1 - F.col("mass") / F.col("total")) / (1 - F.col("p")))
+    return stored(added.select("key", F.shiftrightunsigned("key", 64 - bits).alias("part"), "total", weight.alias("weight"))
+                  .groupBy("part").applyInArrow(pack, PACKED), f"contexts-{order - 1}")
 
 
 def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -191,25 +318,17 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
     the model. A null text is an empty one, of one token. Rows that share an id, or have none, are scored
     one by one. Other columns are ignored.
     """
-    @F.pandas_udf("long")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series([len((t or "").encode().split()) + 1 for t in texts], dtype="int64")
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts, put_back = with_unique_ids(texts)
-    parts = []
-    for share in range(PASSES):
-        values = (model.words.where(_share("key") == share).select("key", "alone", "value", F.lit(1).alias("known"))
-                  .union(model.pairs.where(_share("context") == share).select(_pair_key(), F.lit(0.0), "value", F.lit(0))))
-        parts.append(stored(
-            texts.mapInArrow(_requests(share), "key long, high long, docs array<int>").join(values.hint("shuffle_hash"), "key")
-            .select("high", F.explode("docs").alias("low"), "alone", "value", "known")
-            .groupBy("high", "low").agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known")), "score-parts"))
-    sums = (reduce(DataFrame.union, parts).groupBy((F.shiftleft("high", 31) + F.col("low")).alias("id"))
-            .agg(F.sum("alone").alias("alone"), F.sum("value").alias("value"), F.sum("known").alias("known")))
-    known = F.coalesce("known", F.lit(0))
-    missing = (F.col("n_tokens") - known) * F.lit(model.unknown)
-    scored = (texts.select("id", tokens("text").alias("n_tokens")).join(sums, "id", "left")
-              .select("id", "n_tokens", known.alias("n_known"), (F.coalesce("alone", F.lit(0.0)) + missing).alias("base_score"),
-                      (F.coalesce("value", F.lit(0.0)) + missing + F.lit(model.start)).alias("score")))
-    return put_back(scored).withColumnRenamed("id", id_col)
+    slices = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_encode, SLICES), "texts-to-score")
+    bits = _part_bits(max(model.tokens, slices.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4))
+    answers = {f"{name}{k}": _look_up(slices, table, k, bits)
+               for name, tables in (("count", model.counts), ("context", model.contexts)) for k, table in enumerate(tables, 1)}
+    order, factors, size = len(model.counts), model.factors, model.size
+
+    def evaluate(tokens: _Slice) -> pa.Table:
+        scores = list(tokens.log_probabilities(order, factors, size))
+        runs = np.unique(tokens.word, return_inverse=True)[1]
+        known = (tokens.answer("count1")[runs] > 0).astype(np.int64)
+        sums = [np.add.reduceat(np.where(tokens.place > 0, v, 0), tokens.starts) for v in (known, scores[0], scores[-1])]
+        return pa.table([pa.array(tokens.ids, pa.int64()), tokens.lengths - 1, *sums], names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return _with_answers(slices, answers, evaluate, "id long, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id_col)

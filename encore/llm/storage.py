@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import uuid
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint_dir
 from encore.sources.tables import table_path
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # paths of the tables that ``stored`` wrote
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of the corpus in ``folder``, as stored."""
@@ -40,7 +43,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     gc.collect()
     spark._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` has written and returned, once nothing reads it any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def free_name(df: DataFrame, name: str) -> str:
