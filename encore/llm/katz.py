@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ PASSES = 4
 PART_TOKENS = 19  # a part of the hashes has about two to this power of tokens
 DISCOUNTED = 5  # counts up to this one are discounted
 
-SLICES = "slice long, ids array<long>, lengths binary, words binary, codes binary"
+SLICES = "slice long, tokens long, ids array<long>, lengths binary, words binary, codes binary"
 # Rows without a slice belong to the model: sorted keys with their values. The others ask, or answer in the order of the keys asked.
 PACKED = "slice long, part long, keys binary, value binary, weight binary"
 
@@ -51,6 +52,25 @@ def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed numbers: the first bytes of all, then the second ones, and so on, as high bytes are mostly alike."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type = np.float64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _firsts(ordered: np.ndarray) -> np.ndarray:
     """Where each value of a sorted array starts."""
     return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
@@ -67,8 +87,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes = np.unique(np.concatenate(texts), return_inverse=True)
         ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
         lengths = np.array([len(t) for t in texts])
-        yield pa.RecordBatch.from_arrays([pa.array([number]), ids, *[pa.array([c.tobytes()]) for c in (lengths, words, codes.astype(np.int32))]],
-                                         names=["slice", "ids", "lengths", "words", "codes"])
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(codes)]), ids, *[
+            pa.array([c]) for c in (packed(lengths), packed_keys(words), packed(codes.astype(np.int32)))]], names=["slice", "tokens", "ids", "lengths", "words", "codes"])
         number += 1
 
 
@@ -77,15 +97,16 @@ class _Slice:
 
     def __init__(self, row: dict, answers: pa.Table | None = None):
         self.number, self.ids = row["slice"], row["ids"]
-        self.lengths = np.frombuffer(row["lengths"], np.int64)
-        self.word = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["codes"], np.int32)]
+        self.lengths = unpacked(row["lengths"], np.int64)
+        self.word = unpacked_keys(row["words"])[unpacked(row["codes"], np.int32)]
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.place = np.arange(len(self.word)) - np.repeat(self.starts, self.lengths)
         self.answers = {}
         if answers is not None:
             for a in sorted(answers.to_pylist(), key=lambda a: a["part"]):
                 for column in ("value", "weight"):
-                    self.answers.setdefault((a["table"], column), []).append(a[column] or b"")
+                    if a[column] is not None:
+                        self.answers.setdefault((a["table"], column), []).append(a[column])
 
     def runs(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place of the last word, key, key of the context) of all runs of ``order`` words."""
@@ -98,7 +119,7 @@ class _Slice:
 
     def answer(self, table: str, column: str = "value") -> np.ndarray:
         """One value for each different run, in the order of their keys."""
-        return np.frombuffer(b"".join(self.answers.get((table, column), [])), np.float64)
+        return np.concatenate([np.zeros(0), *map(unpacked, self.answers.get((table, column), []))])
 
     def log_probabilities(self, order: int, factors: dict[int, dict[int, float]], size: int) -> Iterator[np.ndarray]:
         """log10 probability of every token by runs of one word, of two, and so on up to ``order``."""
@@ -122,9 +143,10 @@ def _divided(number: int | None, keys: np.ndarray, columns: list[np.ndarray | No
     """Sorted keys and their values, as one row for each value of the keys' first ``bits`` bits."""
     parts = keys >> np.uint64(64 - bits)
     starts = _firsts(parts)
-    packed = [[None] * len(starts) if c is None else [x.tobytes() for x in np.split(c, starts[1:])][:len(starts)] for c in (keys, *columns)]
+    rows = [[None] * len(starts) if c is None else [pack(x) for x in np.split(c, starts[1:])][:len(starts)]
+            for c, pack in zip((keys, *columns), (packed_keys, packed, packed))]
     return pa.RecordBatch.from_arrays([pa.array([number] * len(starts), pa.int64()), pa.array(parts[starts].view(np.int64)),
-                                       *[pa.array(c, pa.binary()) for c in packed]], names=["slice", "part", "keys", "value", "weight"])
+                                       *[pa.array(c, pa.binary()) for c in rows]], names=["slice", "part", "keys", "value", "weight"])
 
 
 def _shares(order: int) -> range:
@@ -145,21 +167,18 @@ def _ask(order: int, bits: int, share: int) -> Callable:
     return ask
 
 
-def _joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(r[column] for r in rows), kind)
-
-
 def _add_up(asked: pa.Table) -> pa.Table:
     """Total of every run in one part, and an answer for each slice, negative where another slice has named the run before."""
     rows = asked.to_pylist()
-    keys, first, runs = np.unique(_joined(rows, "keys", np.uint64), return_index=True, return_inverse=True)
-    n = np.bincount(runs, weights=_joined(rows, "value", np.float64), minlength=len(keys))
+    named = [unpacked_keys(r["keys"]) for r in rows]
+    keys, first, runs = np.unique(np.concatenate(named), return_index=True, return_inverse=True)
+    n = np.bincount(runs, weights=np.concatenate([unpacked(r["value"]) for r in rows]), minlength=len(keys))
     answer = -n[runs]
     answer[first] = n
-    ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
+    ends = np.cumsum([len(k) for k in named])
     part = rows[0]["part"]
-    answers = [(r["slice"], part, None, a.tobytes(), None) for r, a in zip(rows, np.split(answer, ends[:-1]))]
-    return _packed_table([(None, part, keys.tobytes(), n.tobytes(), None), *answers])
+    answers = [(r["slice"], part, None, packed(a), None) for r, a in zip(rows, np.split(answer, ends[:-1]))]
+    return _packed_table([(None, part, packed_keys(keys), packed(n), None), *answers])
 
 
 def _packed_table(rows: list[tuple]) -> pa.Table:
@@ -171,16 +190,16 @@ def _find(group: pa.Table) -> pa.Table:
     """Answers to all slices that ask about one part: the model's values, or zero for runs it doesn't know."""
     rows = group.to_pylist()
     model = [r for r in rows if r["slice"] is None]
-    keys = _joined(model, "keys", np.uint64)
+    keys = np.concatenate([np.zeros(0, np.uint64), *[unpacked_keys(r["keys"]) for r in model]])
     order = np.argsort(keys, kind="stable")
     keys = np.append(keys[order], np.uint64(0))
-    columns = {c: np.append(_joined(model, c, np.float64)[order], 0) for c in ("value", "weight") if not model or model[0][c] is not None}
+    columns = {c: np.append(np.concatenate([np.zeros(0), *[unpacked(r[c]) for r in model]])[order], 0) for c in ("value", "weight") if not model or model[0][c] is not None}
     answers = []
     for r in (r for r in rows if r["slice"] is not None):
-        asked = np.frombuffer(r["keys"], np.uint64)
+        asked = unpacked_keys(r["keys"])
         at = np.searchsorted(keys[:-1], asked)
         at[keys[at] != asked] = len(keys) - 1
-        answers.append((r["slice"], r["part"], None, *[columns[c][at].tobytes() if c in columns else None for c in ("value", "weight")]))
+        answers.append((r["slice"], r["part"], None, *[packed(columns[c][at]) if c in columns else None for c in ("value", "weight")]))
     return _packed_table(answers)
 
 
@@ -200,9 +219,9 @@ def _look_up(slices: DataFrame, model: DataFrame, order: int, bits: int) -> Data
     def divide(share: int) -> Callable:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for r in (r for batch in batches for r in batch.to_pylist()):
-                keys = np.frombuffer(r["keys"], np.uint64)
+                keys = unpacked_keys(r["keys"])
                 mine = (keys >> np.uint64(64 - bits)) % np.uint64(len(_shares(order))) == share
-                yield _divided(None, keys[mine], [None if r[c] is None else np.frombuffer(r[c], np.float64)[mine] for c in ("value", "weight")], bits)
+                yield _divided(None, keys[mine], [None if r[c] is None else unpacked(r[c])[mine] for c in ("value", "weight")], bits)
         return rows
 
     return reduce(DataFrame.union, [
@@ -243,7 +262,7 @@ def discounted(n: np.ndarray, factors: dict[int, float]) -> np.ndarray:
 def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many runs have each count, with all counts above the discounted ones and the next together, and their sum."""
     for r in (r for batch in batches for r in batch.to_pylist()):
-        n = np.frombuffer(r["value"], np.float64)
+        n = unpacked(r["value"])
         found = np.bincount(np.minimum(n, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found),
                                           pa.array(np.where(np.arange(len(found)) == 0, int(n.sum()), 0))], names=["n", "runs", "tokens"])
@@ -265,7 +284,7 @@ class KatzModel(NamedTuple):
 def train(texts: DataFrame, text_col: str = "text", order: int = 2) -> KatzModel:
     """Fit a model of runs of up to ``order`` words to all of ``texts``. A null text is an empty one."""
     slices = stored(texts.select(F.lit(0).cast("long"), F.col(text_col)).mapInArrow(_encode, SLICES), "training-texts")
-    bits = _part_bits(slices.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4)
+    bits = _part_bits(slices.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0])
     model, answers, factors, tokens, size = {}, {}, {}, 0, 1
     for k in range(1, order + 1):
         answers[f"count{k}"] = counted = _count(slices, k, bits)
@@ -300,7 +319,7 @@ def _contexts(slices: DataFrame, answers: dict[str, DataFrame], order: int, fact
     def pack(rows: pa.Table) -> pa.Table:
         keys = rows["key"].to_numpy().view(np.uint64)
         ranks = np.argsort(keys)
-        return _packed_table([(None, rows["part"][0].as_py(), *[c[ranks].tobytes() for c in (keys, rows["total"].to_numpy(), rows["weight"].to_numpy())])])
+        return _packed_table([(None, rows["part"][0].as_py(), packed_keys(keys[ranks]), *[packed(rows[c].to_numpy()[ranks]) for c in ("total", "weight")])])
 
     added = _with_answers(slices, answers, sums, "key long, total double, mass double, p double").groupBy("key").agg(
         *[F.sum(c).alias(c) for c in ("total", "mass", "p")])
@@ -319,7 +338,7 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
     one by one. Other columns are ignored.
     """
     slices = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_encode, SLICES), "texts-to-score")
-    bits = _part_bits(max(model.tokens, slices.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0] // 4))
+    bits = _part_bits(max(model.tokens, slices.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]))
     answers = {f"{name}{k}": _look_up(slices, table, k, bits)
                for name, tables in (("count", model.counts), ("context", model.contexts)) for k, table in enumerate(tables, 1)}
     order, factors, size = len(model.counts), model.factors, model.size

@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 from corpus_rows import ODD_TEXTS, frame, prose
 
-from encore.llm.katz import END, START, good_turing, score, train
+from encore.llm.katz import END, START, good_turing, score, train, unpacked_keys
 
 
 def words(text):
@@ -76,7 +76,7 @@ def test_pairs_seen_once_count(spark):
     model = train(frame(spark, [(1, "red fox"), (2, "red hen"), (3, "old hen")]))
     docs = frame(spark, [(1, "old hen"), (2, "old fox")])
     seen, unseen = (r.score - r.base_score for r in score(docs, model).orderBy("doc_id").collect())
-    assert sum(len(r["keys"]) // 8 for r in model.counts[1].collect()) == 7 and seen > unseen + 0.3
+    assert sum(len(unpacked_keys(r["keys"])) for r in model.counts[1].collect()) == 7 and seen > unseen + 0.3
 
 
 def test_context_helps_on_held_out_texts(spark):
