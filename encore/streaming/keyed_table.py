@@ -24,6 +24,7 @@ from encore.sources.files import file_versions, path_exists
 BATCH_COL = "batch_id"
 PART_COL = "part"
 COMPACT_EVERY = 10
+FILES_PER_PART = 4
 
 
 class KeyedTable:
@@ -38,8 +39,10 @@ class KeyedTable:
         if self.divided_by is None:
             rows.write.mode("overwrite").parquet(path)
         else:
-            # Rebalancing gives a part few files, and a large part several tasks.
-            (rows.withColumn(PART_COL, F.col(self.divided_by)).hint("rebalance", PART_COL)
+            # A part gets few files, however many tasks there are, and a large part several tasks. Within a
+            # streaming query Spark doesn't rebalance at run time, so the rows are dealt out here.
+            portion = F.pmod(F.xxhash64(*self.key), F.lit(FILES_PER_PART))
+            (rows.withColumn(PART_COL, F.col(self.divided_by)).repartition(PART_COL, portion)
              .write.mode("overwrite").partitionBy(PART_COL).parquet(path))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
