@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from encore.models import symmetric_trees
 from encore.models.symmetric_trees import SymmetricTrees, TreeSettings, best_split, fit_trees, predict_all
 from encore.operators.metrics import roc_auc, roc_auc_by
 
@@ -81,6 +82,26 @@ def test_models_grown_together_equal_single_fits(spark):
         assert aucs[k] == pytest.approx(roc_auc(model.predict(frame), score_col="predicted")[2])
 
 
+def test_many_rows_take_one_guess_and_kept_log_odds(spark, monkeypatch):
+    frame = spark.createDataFrame(made_up_rows(1500, 4), SCHEMA)
+    settings = [TreeSettings(7, depth=3, rate=0.3), TreeSettings(5, depth=4)]
+    want = fit_trees(frame, FEATURES, settings)
+    asked, guess = [], symmetric_trees._Growing.guess
+    monkeypatch.setattr(symmetric_trees._Growing, "guess", lambda self, most: (asked.append((most, len(self.splits) - self.kept)), guess(self, most)))
+    for name, value in (("PASS", 1), ("KEPT", 2), ("BLOCK_ROWS", 100), ("JOINT_CODES", 60), ("TASK", 500)):
+        monkeypatch.setattr(symmetric_trees, name, value)
+    got = fit_trees(frame, FEATURES, settings)
+    assert [(m.splits, m.values, m.shares) for m in got] == [(m.splits, m.values, m.shares) for m in want]
+    assert {most for most, _ in asked} == {1} and max(trees for _, trees in asked) < 2
+
+
+def test_bundles_hold_each_feature_once():
+    sizes = [40, 3, 60, 200, 5]
+    together = symmetric_trees.bundles(sizes, 100)
+    assert sorted(f for bundle in together for f in bundle) == [0, 1, 2, 3, 4] and [3] in together
+    assert all(len(bundle) == 1 or np.prod([sizes[f] for f in bundle]) <= 100 for bundle in together)
+
+
 def test_nothing_to_learn(spark):
     empty = fit_trees(spark.createDataFrame([], SCHEMA), FEATURES, [TreeSettings(2)])[0]
     row = spark.createDataFrame([(1, None, 2.0, None, 1, 1.0)], SCHEMA)
