@@ -138,8 +138,8 @@ def stream_season_counts(spark: SparkSession, base_dir: str, out_dir: str | None
 # --- running sales per concert -------------------------------------------------------------------
 
 def run_concert_sales(stream: DataFrame, concerts: DataFrame, out_dir: str) -> KeyedTable:
-    """Lines and seats per (listing, buyer) in streaming state; after each batch the touched
-    listings are re-totalled from their parts of the pair table and upserted into the per-concert table."""
+    """Lines and seats per (listing, buyer) in streaming state; after each batch the
+    parts of the pair table that it touched are re-totalled and upserted into the per-concert table."""
     spark = concerts.sparkSession
     pairs = KeyedTable(os.path.join(out_dir, "pairs"), ["listing_no", "account_id"], ["lines", "seats"], divided_by="listing_no")
     sales = KeyedTable(os.path.join(out_dir, "table"), ["listing_no"], ["lines", "seats", "buyers"])

@@ -6,8 +6,8 @@ key, the row of the highest batch id (merge on read), an aggregate that is combi
 Every ``COMPACT_EVERY`` batches the current rows are also written as one base version. Reads start
 from the latest complete base, so they grow with the table and not with the number of batches.
 
-A table may be divided by a whole-number key column with few values. Each value then has folders of its
-own, and readers who name the values they need open no others.
+A table may be divided into ``PARTS`` parts by a whole-number key column, values that far apart together. Each
+part then has folders of its own, and readers who name the parts they need open no others.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from encore.sources.files import file_versions, path_exists
 BATCH_COL = "batch_id"
 PART_COL = "part"
 COMPACT_EVERY = 10
-FILES_PER_PART = 4
+PARTS, FILES_PER_PART = 64, 4
 
 
 class KeyedTable:
@@ -42,7 +42,7 @@ class KeyedTable:
             # A part gets few files, however many tasks there are, and a large part several tasks. Within a
             # streaming query Spark doesn't rebalance at run time, so the rows are dealt out here.
             portion = F.pmod(F.xxhash64(*self.key), F.lit(FILES_PER_PART))
-            (rows.withColumn(PART_COL, F.col(self.divided_by)).repartition(PART_COL, portion)
+            (rows.withColumn(PART_COL, F.pmod(F.col(self.divided_by), F.lit(PARTS))).repartition(PART_COL, portion)
              .write.mode("overwrite").partitionBy(PART_COL).parquet(path))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -61,7 +61,7 @@ class KeyedTable:
         return spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
 
     def parts_of(self, spark: SparkSession, batch_id: int) -> list[int]:
-        """The values of the dividing column among a batch's rows, by its folders."""
+        """The parts that a batch's rows are in, by its folders."""
         files = file_versions(spark, [os.path.join(self.path, f"{BATCH_COL}={batch_id}")])
         return sorted({int(m[1]) for path, *_ in files if (m := re.search(rf"/{PART_COL}=(-?\d+)/", path))})
 
@@ -88,5 +88,5 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, up_to: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
         """Current rows: per key, the values from the latest batch (at most ``up_to``). ``parts`` names the
-        values of the dividing column to read; none means all."""
+        parts to read; none means all."""
         return self._latest(spark, up_to, self._base(spark, up_to), parts).select(*self.key, *self.columns)

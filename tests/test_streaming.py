@@ -165,9 +165,9 @@ def test_untouched_parts_are_not_read(spark, tmp_path):
 
 
 def test_parts_written_by_a_stream_have_few_files(spark, tmp_path):
-    spark.range(4000).selectExpr("id % 3 AS part_no", "id AS k").write.parquet(str(tmp_path / "rows"))
+    spark.range(4000).selectExpr("id % 700 AS part_no", "id AS k").write.parquet(str(tmp_path / "rows"))
     table = jobs.KeyedTable(str(tmp_path / "table"), ["part_no", "k"], ["v"], divided_by="part_no")
     counts = spark.readStream.schema("part_no long, k long").parquet(str(tmp_path / "rows")).groupBy("part_no", "k").count().withColumnRenamed("count", "v")
     jobs._run(counts, table.upsert, str(tmp_path / "_checkpoint"), "update")
     files = [len(list(part.glob("*.parquet"))) for part in (tmp_path / "table" / "batch_id=0").glob("part=*")]
-    assert len(files) == 3 and max(files) <= 4 and table.read(spark).count() == 4000
+    assert len(files) == 64 and max(files) <= 4 and table.read(spark).count() == 4000
