@@ -1,5 +1,7 @@
 """Operator edge cases on small rows built by the tests, checked against brute force."""
 
+import contextlib
+import io
 import math
 import random
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.columns import haversine_km, postal_prefix, recode_yes_no, season_year, well_formed_season
-from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights, entity_split,
+from encore.operators.encode import (apply_label_codes, apply_scaler, balanced_class_weights, entity_side, entity_split,
                                      fit_label_vocabularies, fit_scaler)
 from encore.operators.metrics import constant_rate_log_loss, log_loss, roc_auc
 from encore.operators.order_stats import (exact_medians, exact_mode, exact_quantiles, running_total,
@@ -177,3 +179,15 @@ def test_label_codes_of_a_vocabulary_too_large_to_broadcast(spark):
     def coded(limit):
         return sorted(map(tuple, apply_label_codes(rows, vocab, ["city"], "_code", broadcast_rows=limit).select("n", "city_code").collect()))
     assert coded(10) == coded(1000) and {code for _, code in coded(10)} == {*range(42), -1}
+
+
+def test_sides_of_a_table_with_repeated_ids_need_no_join(spark):
+    rows = spark.range(700).select((F.col("id") % 301).cast("string").alias("account_id"), F.col("id").alias("n"))
+    sided = rows.withColumn("side", entity_side(rows, "account_id", 5))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        sided.explain()
+    assert "Join" not in plan.getvalue() and "Exchange" not in plan.getvalue()
+    want = {r.account_id: r.side for r in entity_split(rows, "account_id", 5).collect()}
+    assert len(want) == 301 and list(want.values()).count("holdout") == 61
+    assert all(r.side == want[r.account_id] for r in sided.collect()) and sided.count() == 700
