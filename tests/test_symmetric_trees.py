@@ -141,3 +141,14 @@ def test_reasons_match_all_orders_of_three_features(spark):
             assert got[row][f].base == pytest.approx(worth(row, set()))
         p = got[row]["a"].predicted
         assert got[row]["a"].base + sum(r.contribution for r in got[row].values()) == pytest.approx(np.log(p / (1 - p)))
+
+
+def test_blocks_keep_labels_and_weights_short():
+    rng = np.random.default_rng(4)
+    codes, label = rng.integers(0, 40, (3, 1001)).astype(np.uint8), rng.integers(0, 2, 1001).astype(float)
+    for weights in (np.stack((label * 12 + 1, 2 - label)), rng.random((2, 1001))):
+        block = symmetric_trees._block(codes, label, weights, np.tile(label, (4, 1)))
+        (codes_again, label_again, weights_again, margins), = symmetric_trees._blocks([block], 3)
+        assert (codes_again == codes).all() and (label_again == label).all() and (np.stack(weights_again) == weights).all() and margins.shape == (4, 1001)
+        if len(np.unique(weights)) < 10:
+            assert sum(len(block.column(c)[0].as_buffer()) for c in ("kinds", "kind")) < 1100
