@@ -152,3 +152,23 @@ def test_blocks_keep_labels_and_weights_short():
         assert (codes_again == codes).all() and (label_again == label).all() and (np.stack(weights_again) == weights).all() and margins.shape == (4, 1001)
         if len(np.unique(weights)) < 10:
             assert sum(len(block.column(c)[0].as_buffer()) for c in ("kinds", "kind")) < 1100
+
+
+def test_borders_are_quantiles_and_summaries_keep_ranks(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(float(v), None if k % 3 else float(k % 5), None) for k, v in enumerate(rng.lognormal(size=6000))]
+    frame = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    ranks = np.ceil(np.array(symmetric_trees.QUANTILES) * len(rows)).astype(int)
+    want = np.sort([a for a, _, _ in rows])
+    monkeypatch.setattr(symmetric_trees, "FEW_ROWS", 0)
+    a, b, c = symmetric_trees.feature_borders(frame, FEATURES, len(rows))
+    assert a == want[ranks - 1].tolist() and b == [0.0, 1.0, 2.0, 3.0, 4.0] and c == []
+    values, counts = symmetric_trees.summary(np.array([a for a, _, _ in rows]), 500)
+    assert len(values) == 500 and counts.sum() == len(rows)
+    assert np.abs(np.searchsorted(want, values) - (np.cumsum(counts) - counts / 2)).max() <= 2
+
+
+def test_rows_are_coded_in_small_pieces(spark):
+    frame = spark.createDataFrame([(k, float(k), 1.0, 2.0, k % 2, 1.0) for k in range(5000)], SCHEMA)
+    pieces = [len(p["codes"][0].as_buffer()) // 3 for p in symmetric_trees._code([[10.0, 20.0]] * 3)(frame.drop("id").toArrow().to_batches())]
+    assert sum(pieces) == 5000 and max(pieces) <= symmetric_trees.PIECE_ROWS
