@@ -26,6 +26,8 @@ SEASON_TABLES = ("subscriptions", "tickets")
 VALIDATED_TABLES = ("accounts", "zipcodes", "subscriptions", "tickets", "concerts",
                     "train_accounts", "test_accounts")
 
+GROUPED_LINES = 1_000_000  # ticket lines that one task compares
+
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -87,7 +89,8 @@ def duplicate_ticket_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases exported more than once: lines equal in every column but line_no."""
     tickets = read_table(spark, base_dir, "tickets")
     keys = [c for c in tickets.columns if c != "line_no"]
-    return (tickets.groupBy(*keys).agg(F.min("line_no").alias("first_line_no"),
+    # Hardly any lines are alike, so each task has to remember nearly all that it gets: more lines need more tasks.
+    return (tickets.repartition(tickets.count() // GROUPED_LINES + 1, *keys).groupBy(*keys).agg(F.min("line_no").alias("first_line_no"),
                                        F.count(F.lit(1)).alias("lines"))
             .where(F.col("lines") >= 2).select("first_line_no", "lines"))
 

@@ -191,3 +191,14 @@ def test_sides_of_a_table_with_repeated_ids_need_no_join(spark):
     want = {r.account_id: r.side for r in entity_split(rows, "account_id", 5).collect()}
     assert len(want) == 301 and list(want.values()).count("holdout") == 61
     assert all(r.side == want[r.account_id] for r in sided.collect()) and sided.count() == 700
+
+
+def test_more_ticket_lines_are_compared_by_more_tasks(spark, tmp_path, monkeypatch):
+    from encore.plans import quality
+    from encore.sources.tables import SCHEMAS
+    lines = [(k, f"a{k % 90}", 1.0, None, "web", "2013-2014", "Hall", 1, None) for k in range(100)]
+    spark.createDataFrame(lines, SCHEMAS["tickets"]).write.parquet(f"{tmp_path}/tickets.parquet")
+    monkeypatch.setattr(quality, "GROUPED_LINES", 5)
+    found = quality.duplicate_ticket_lines(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, found.collect())) == [(k, 2) for k in range(10)]
