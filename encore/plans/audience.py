@@ -12,7 +12,7 @@ from encore.operators.order_stats import running_total, running_total_with_total
 from encore.plans.features import feature_table, with_postal_geography
 from encore.plans.modelling import fit_validated_model
 from encore.plans.reports import subscription_years, ticket_listing_matches
-from encore.session import output_root
+from encore.session import materialize, output_root
 from encore.sources.files import folder_tag
 from encore.sources.tables import read_table, read_tables
 
@@ -104,15 +104,16 @@ def scoring_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare every feature of the accounts to score with that of the labelled ones."""
     t = read_tables(spark, base_dir, "train_accounts", "test_accounts")
     features = feature_table(spark, base_dir)
-    labelled = features.join(t["train_accounts"].select("account_id"), "account_id", "left_semi").withColumn("scored", F.lit(0))
-    scored = features.join(t["test_accounts"].select(F.col("id").alias("account_id")), "account_id", "left_semi").withColumn("scored", F.lit(1))
+    # The ids say which list an account is on, so the wide table is joined once and not for each list.
+    listed = (t["train_accounts"].select("account_id", F.lit(1).alias("old"), F.lit(0).alias("new"))
+              .union(t["test_accounts"].select("id", F.lit(0), F.lit(1))).groupBy("account_id").agg(F.max("old").alias("old"), F.max("new").alias("new")))
     names = [f for f in features.schema.fields if f.name != "account_id"]
     cells = F.array(*[F.struct(
         F.lit(f.name).alias("feature"),
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")).alias("text"),
         (F.lit(None) if isinstance(f.dataType, T.StringType) else F.col(f.name)).cast("double").alias("number")) for f in names])
-    counts = (labelled.unionByName(scored).select("scored", F.inline(cells)).groupBy("feature", "text", "number")
-              .agg(F.count_if(F.col("scored") == 0).alias("old"), F.count_if(F.col("scored") == 1).alias("new")))
+    counts = materialize(features.join(listed, "account_id").select("old", "new", F.inline(cells)).groupBy("feature", "text", "number")
+                         .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
     numbers = counts.where("number is not null").select("feature", "number", "old", "new")
     running, totals = running_total_with_totals(numbers, ["number"], ["old", "new"], "feature")
     totals = spark.createDataFrame([(k, int(a), int(b)) for k, (a, b) in totals.items()], "feature string, olds long, news long")

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from encore.plans import audience, reports
@@ -60,3 +61,18 @@ def test_drift(spark, tmp_path):
     assert (city.drift, city.unseen_share, city.scored_null_share) == (0.5, 0.5, 0.0)
     assert (gifts.drift, gifts.unseen_share) == (pytest.approx(0.5), None)
     assert found["lat"].labelled_null_share == 1 and found["lat"].drift is None and len(found) == 28
+
+
+def test_drift_reads_features_once(spark, tmp_path, monkeypatch):
+    """The feature table is wide, so it must not be read and moved once per list of accounts."""
+    base = _write(spark, tmp_path, accounts=[{"account_id": k} for k in "ABC"], train_accounts=[{"account_id": "A", "label": 0}],
+                  test_accounts=[{"id": "A"}, {"id": "B"}])
+    reads, features = spark.sparkContext.accumulator(0), audience.feature_table(spark, base)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+    monkeypatch.setattr(audience, "feature_table", lambda *_: features.withColumn("lat", counted("lat")))
+    audience.scoring_drift(spark, base).collect()
+    assert 0 < reads.value <= 3
